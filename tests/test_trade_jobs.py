@@ -20,6 +20,7 @@ CASES = {
     "late_trades": (tj.late_trades, sql.LATE_TRADES_SQL, ["symbol", "id"]),
     "trade_duplicates": (tj.trade_duplicates, sql.TRADE_DUPLICATES_SQL, ["symbol"]),
     "rolling_vwap": (tj.rolling_vwap, sql.ROLLING_VWAP_SQL, ["symbol", "window_start"]),
+    "backfill_bars_range": (tj.backfill_bars_range, sql.BACKFILL_BARS_RANGE_SQL, ["symbol", "minute"]),
     "intraday_realized_volatility": (
         tj.intraday_realized_volatility,
         sql.INTRADAY_REALIZED_VOLATILITY_SQL,

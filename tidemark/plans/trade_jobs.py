@@ -243,3 +243,57 @@ def trade_size_quantiles(spark: SparkSession, root: str, accuracy: int = 1000) -
         F.col("_q")[1].alias("p90"),
         F.col("_q")[2].alias("p99"),
     )
+
+
+BAR_TABLE_COLUMNS = ["symbol", "minute", *BAR_OUTPUT]
+
+
+def write_bar_table(bar_rows: DataFrame, path: str) -> None:
+    """Write a one-minute bar table partitioned by UTC day of the bar."""
+    bar_rows.withColumn("day", F.to_date("minute")).write.mode("overwrite").partitionBy("day").parquet(path)
+
+
+def backfill_bars(spark: SparkSession, table: str, trades: DataFrame, start: str, end: str, staging: str) -> None:
+    """Recompute the bars whose minute starts in ``[start, end)`` and replace exactly those.
+
+    Only the day partitions overlapping the range are read and rewritten (dynamic partition
+    overwrite); bars of those days outside the range are carried over unchanged, and a stored
+    bar in the range with no trades left disappears. The merged days are first written to
+    ``staging`` so the rewrite never reads the files it replaces. Running it again with the same
+    trades writes the same content.
+    """
+    lo, hi = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
+    minute = F.date_trunc("minute", "time")
+    fresh = bars.period_bars(trades.filter((minute >= lo) & (minute < hi)), MINUTE_MS, label="minute")
+    first_day = spark.range(1).select(F.to_date(lo).alias("d"), F.to_date(hi - F.expr("interval 1 microsecond")).alias("e"))
+    days = first_day.select(F.explode(F.sequence("d", "e")).alias("day"))
+    stored = spark.read.parquet(table).join(F.broadcast(days), "day", "left_semi")
+    kept = stored.filter(~((F.col("minute") >= lo) & (F.col("minute") < hi)))
+    merged = kept.select(*BAR_TABLE_COLUMNS).unionByName(fresh.select(*BAR_TABLE_COLUMNS))
+    write_bar_table(merged, staging)
+    (
+        spark.read.parquet(staging)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("day")
+        .parquet(table)
+    )
+
+
+def backfill_bars_range(
+    spark: SparkSession,
+    root: str,
+    stored_before: str = "2024-06-10 12:00:00",
+    start: str = "2024-06-09 00:00:00",
+    end: str = "2024-06-10 00:00:00",
+) -> DataFrame:
+    """Build a bar table from trades received before ``stored_before``, then backfill one range
+    from all trades (twice, to show the rerun changes nothing); returns the final table."""
+    trades = clean_trades(_ticks(spark, root), cluster_block_ms=MINUTE_MS)
+    base = run_folder(spark, "backfill_bars_range")
+    table = f"{base}/bars"
+    early = trades.filter(F.col("first_received_at") < F.lit(stored_before).cast("timestamp"))
+    write_bar_table(bars.period_bars(early, MINUTE_MS, label="minute"), table)
+    backfill_bars(spark, table, trades, start, end, f"{base}/staging-1")
+    backfill_bars(spark, table, trades, start, end, f"{base}/staging-2")
+    return spark.read.parquet(table).select(*BAR_TABLE_COLUMNS)

@@ -140,3 +140,16 @@ WITH bars AS (
 SELECT symbol, day, sqrt(sum(r * r)) AS rv, count(*)::BIGINT AS n_returns
 FROM r WHERE r IS NOT NULL GROUP BY 1, 2
 """
+
+BACKFILL_BARS_RANGE_SQL = f"""
+WITH c AS ({CLEAN_TRADES_SQL}),
+stored AS (
+  SELECT symbol, date_trunc('minute', time) AS minute, {_BAR_AGGS}
+  FROM c WHERE first_received_at < TIMESTAMPTZ '2024-06-10 12:00:00+00' GROUP BY 1, 2),
+fresh AS (
+  SELECT symbol, date_trunc('minute', time) AS minute, {_BAR_AGGS}
+  FROM c WHERE date_trunc('minute', time) >= TIMESTAMP '2024-06-09 00:00:00'
+           AND date_trunc('minute', time) < TIMESTAMP '2024-06-10 00:00:00' GROUP BY 1, 2)
+SELECT * FROM stored WHERE NOT (minute >= TIMESTAMP '2024-06-09 00:00:00' AND minute < TIMESTAMP '2024-06-10 00:00:00')
+UNION ALL SELECT * FROM fresh
+"""
