@@ -91,3 +91,22 @@ def test_sample_rows_exact_size_and_stable(spark, request, which):
     for r in first:
         per.setdefault(r.symbol, set()).add(r.date)
     assert {s: len(d) for s, d in per.items()} == {s: min(5, c) for s, c in counts.items()}
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_return_correlation_matches_pairwise_sql(spark, request, which):
+    root = request.getfixturevalue(which)
+    problems = compare(qj.return_correlation(spark, root), duck(root), sql.RETURN_CORRELATION_SQL, ["symbol_a", "symbol_b"], rel=1e-7)
+    assert not problems, problems
+
+
+def test_correlation_independent_of_block_size(spark, sf001):
+    from tidemark.operators.correlation import pairwise_correlation
+
+    r = qj._daily_log_returns(spark, sf001).select("symbol", "date", "r")
+    one = {(x.symbol_a, x.symbol_b): (x.n, x.corr) for x in pairwise_correlation(r, "symbol", "date", "r", block_size=256).collect()}
+    small = {(x.symbol_a, x.symbol_b): (x.n, x.corr) for x in pairwise_correlation(r, "symbol", "date", "r", block_size=3).collect()}
+    assert one.keys() == small.keys() and one
+    for k, (n, c) in one.items():
+        assert small[k][0] == n
+        assert (c is None and small[k][1] is None) or math.isclose(c, small[k][1], rel_tol=1e-9)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.scalar import log_ratio, nulls_from_nan, safe_ratio
+from tidemark.operators.correlation import pairwise_correlation
 from tidemark.operators.fills import backward_fill as bfill
 from tidemark.operators.fills import forward_fill as ffill
 from tidemark.operators.fills import interpolate_linear as interp
@@ -270,3 +271,10 @@ def aggregate_by_period(spark: SparkSession, root: str) -> DataFrame:
         "n_returns": F.count,
     }
     return by_period(r, ["symbol"], "date", reducers, "r", period="month", label="month_end")
+
+
+def return_correlation(spark: SparkSession, root: str, min_common: int = 20) -> DataFrame:
+    """Pearson correlation of daily log returns for every pair of equities (a < b) with at
+    least ``min_common`` common return dates."""
+    r = _daily_log_returns(spark, root).select("symbol", "date", "r")
+    return pairwise_correlation(r, "symbol", "date", "r", min_common=min_common)

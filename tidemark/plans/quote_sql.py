@@ -157,3 +157,11 @@ SELECT symbol, last_day(date) AS month_end, sqrt(sum(r * r)) AS realized_vol, av
        count(r)::BIGINT AS n_returns
 FROM ({DAILY_LOG_RETURNS_SQL}) WHERE r IS NOT NULL GROUP BY 1, 2
 """
+
+RETURN_CORRELATION_SQL = f"""
+WITH r AS (SELECT symbol, date, r FROM ({DAILY_LOG_RETURNS_SQL}) WHERE r IS NOT NULL)
+SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, count(*)::BIGINT AS n,
+  CASE WHEN var_pop(a.r) > 0 AND var_pop(b.r) > 0 THEN corr(a.r, b.r) END AS corr
+FROM r a JOIN r b ON a.date = b.date AND a.symbol < b.symbol
+GROUP BY 1, 2 HAVING count(*) >= 20
+"""
