@@ -47,30 +47,22 @@ def block_start(time_ms: Column | str, block_ms: int) -> Column:
     return t - F.pmod(t, F.lit(block_ms))
 
 
-def collapse_copies(typed: DataFrame, cluster_block_ms: int | None = None) -> DataFrame:
-    """One row per ``(symbol, id)`` with the earliest ``received_at`` as ``first_received_at``.
-
-    Copies of a trade carry equal trade fields, so taking the minimum of each field returns
-    those fields; a trade counts as valid only if every copy is valid. All aggregation buffers
-    are fixed-width (longs, decimals, timestamps), so Spark plans a hash aggregate.
-
-    With ``cluster_block_ms`` the rows are first hash-partitioned by ``(symbol, block)``, where
-    the block is the ``cluster_block_ms``-wide time slice of the trade. Copies share their time,
-    so the dedup runs inside that partitioning and the caller's per-block windows and
-    aggregates reuse it: one shuffle of the raw rows serves the whole job. A hot pair is split
-    across as many tasks as it has blocks.
+def collapse_copies(typed: DataFrame) -> DataFrame:
+    """One row per ``(symbol, id)``; the earliest-received copy defines the trade.
+
+    ``first_received_at`` is the earliest ``received_at``. Rows equal in symbol, id and
+    received_at are copies, so the earliest copy is well defined even when a later redelivery
+    differs (a stream lands the first arrival and ignores the rest, and this keeps batch and
+    stream results equal). All aggregation buffers are fixed-width (longs, decimals,
+    timestamps), so Spark plans a hash aggregate with a map-side combine.
     """
-    keys = ["symbol", "id"]
-    if cluster_block_ms is not None:
-        block = block_start("time_ms", cluster_block_ms).alias("block", metadata={"block_ms": cluster_block_ms})
-        typed = typed.withColumn("block", block).repartition("symbol", "block")
-        keys = ["symbol", "block", "id"]
-    out = typed.groupBy(*keys).agg(
-        F.min("time_ms").alias("time_ms"),
-        F.min("price").alias("price"),
-        F.min("qty").alias("qty"),
-        F.min("quote_qty").alias("quote_qty"),
-        F.min(F.col("valid").cast("int")).alias("valid"),
+    first = F.col("received_at")
+    out = typed.groupBy("symbol", "id").agg(
+        F.min_by("time_ms", first).alias("time_ms"),
+        F.min_by("price", first).alias("price"),
+        F.min_by("qty", first).alias("qty"),
+        F.min_by("quote_qty", first).alias("quote_qty"),
+        F.min_by(F.col("valid").cast("int"), first).alias("valid"),
         F.min("received_at").alias("first_received_at"),
     )
     return out.withColumn("valid", F.col("valid") == 1)
@@ -90,9 +82,18 @@ def with_block(df: DataFrame, block_ms: int, time_ms: str = "time_ms") -> DataFr
 
 def clean_trades(ticks: DataFrame, cluster_block_ms: int | None = None) -> DataFrame:
     """Valid, deduplicated trades: symbol, id, time_ms, time, price, qty, quote_qty,
-    first_received_at (plus ``block`` when clustered)."""
-    trades = collapse_copies(typed_ticks(ticks), cluster_block_ms).filter("valid").drop("valid")
-    return trades.withColumn("time", epoch_ms_to_ts("time_ms"))
+    first_received_at.
+
+    With ``cluster_block_ms`` the trades are also hash-partitioned by ``(symbol, block)``, the
+    block being the trade's ``cluster_block_ms``-wide time slice (column ``block``). Per-block
+    windows and aggregates downstream then run without another shuffle, and a hot pair is
+    spread over as many tasks as it has blocks.
+    """
+    trades = collapse_copies(typed_ticks(ticks)).filter("valid").drop("valid")
+    trades = trades.withColumn("time", epoch_ms_to_ts("time_ms"))
+    if cluster_block_ms is not None:
+        trades = with_block(trades, cluster_block_ms).repartition("symbol", "block")
+    return trades
 
 
 def invalid_trades(ticks: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from tidemark.operators.trades import (
     collapse_copies,
     invalid_trades,
     typed_ticks,
+    with_block,
 )
 from tidemark.plans.storage import run_folder
 from tidemark.sources import read_table
@@ -61,7 +62,7 @@ def ingest_trades(spark: SparkSession, root: str) -> DataFrame:
 
 def time_bars(spark: SparkSession, root: str) -> DataFrame:
     """One-minute OHLC, VWAP, volume and count bars per pair; empty minutes have no row."""
-    trades = clean_trades(_ticks(spark, root), cluster_block_ms=MINUTE_MS)
+    trades = clean_trades(_ticks(spark, root))
     return bars.period_bars(trades, MINUTE_MS, label="minute")
 
 
@@ -177,7 +178,7 @@ def rolling_vwap(spark: SparkSession, root: str, width_minutes: int = 5) -> Data
     Trades are first reduced to per-minute sums; each minute's sums then feed the
     ``width_minutes`` windows that contain it, so the fan-out is on minute rows, not trades.
     """
-    trades = clean_trades(_ticks(spark, root), cluster_block_ms=MINUTE_MS)
+    trades = with_block(clean_trades(_ticks(spark, root)), MINUTE_MS)
     minutes = trades.groupBy("symbol", "block").agg(
         F.sum(F.col("price") * F.col("qty")).alias("_pq"),
         F.sum("qty").alias("_q"),
@@ -289,7 +290,7 @@ def backfill_bars_range(
 ) -> DataFrame:
     """Build a bar table from trades received before ``stored_before``, then backfill one range
     from all trades (twice, to show the rerun changes nothing); returns the final table."""
-    trades = clean_trades(_ticks(spark, root), cluster_block_ms=MINUTE_MS)
+    trades = clean_trades(_ticks(spark, root))
     base = run_folder(spark, "backfill_bars_range")
     table = f"{base}/bars"
     early = trades.filter(F.col("first_received_at") < F.lit(stored_before).cast("timestamp"))

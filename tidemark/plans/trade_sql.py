@@ -4,12 +4,13 @@ Each statement reads the landed tables as views named after them. Tests run thes
 Spark jobs and compare the results.
 """
 
-# Clean trades: one row per (symbol, id); numeric text trimmed and read as decimal(20,8); a trade
-# counts only when price, qty and quote_qty are all plain decimal text.
+# Clean trades: one row per (symbol, id), defined by its earliest-received copy; numeric text
+# trimmed and read as decimal(20,8); a trade counts only when price, qty and quote_qty are all
+# plain decimal text.
 CLEAN_TRADES_SQL = r"""
-SELECT symbol, id, min(time) AS time_ms, epoch_ms(min(time)) AS time,
-       min(price) AS price, min(qty) AS qty, min(quote_qty) AS quote_qty,
-       min(received_at) AS first_received_at
+SELECT symbol, id, arg_min(time, received_at) AS time_ms, epoch_ms(arg_min(time, received_at)) AS time,
+       arg_min(price, received_at) AS price, arg_min(qty, received_at) AS qty,
+       arg_min(quote_qty, received_at) AS quote_qty, min(received_at) AS first_received_at
 FROM (
   SELECT symbol, id, time, received_at,
     CASE WHEN regexp_full_match(regexp_replace(price, '^\s+|\s+$', '', 'g'), '([0-9]+\.?[0-9]*|\.[0-9]+)')
@@ -21,7 +22,7 @@ FROM (
   FROM trade_ticks
 ) t
 GROUP BY symbol, id
-HAVING bool_and(price IS NOT NULL AND qty IS NOT NULL AND quote_qty IS NOT NULL)
+HAVING arg_min(price IS NOT NULL AND qty IS NOT NULL AND quote_qty IS NOT NULL, received_at)
 """
 
 INGEST_TRADES_SQL = f"""
@@ -97,10 +98,10 @@ QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY time_ms DESC, id DESC) <
 """
 
 LATE_TRADES_SQL = """
-SELECT symbol, id, epoch_ms(min(time)) AS time, min(received_at) AS first_received_at,
-  floor((epoch_us(min(received_at)) - min(time) * 1000) / 1000)::BIGINT AS delay_ms
+SELECT symbol, id, epoch_ms(arg_min(time, received_at)) AS time, min(received_at) AS first_received_at,
+  floor((epoch_us(min(received_at)) - arg_min(time, received_at) * 1000) / 1000)::BIGINT AS delay_ms
 FROM trade_ticks GROUP BY symbol, id
-HAVING epoch_us(min(received_at)) - min(time) * 1000 > 600000000
+HAVING epoch_us(min(received_at)) - arg_min(time, received_at) * 1000 > 600000000
 """
 
 TRADE_DUPLICATES_SQL = """
