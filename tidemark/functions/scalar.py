@@ -8,12 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Plain decimal text: digits with at most one decimal point and at least one digit, nothing
-# else (no sign, exponent, thousands separator, 'NaN' or 'N/A').
-DECIMAL_TEXT_PATTERN = r"^([0-9]+\.?[0-9]*|\.[0-9]+)$"
-
-# Leading and trailing white space, removed before numeric text is validated.
-EDGE_SPACE_PATTERN = r"^\s+|\s+$"
+# White space removed from both ends of numeric text before it is validated.
+EDGE_SPACE = " \t\n\r\f\u000b"
 
 
 def _col(c: Column | str) -> Column:
@@ -22,12 +18,22 @@ def _col(c: Column | str) -> Column:
 
 def trimmed(c: Column | str) -> Column:
     """Text with leading and trailing white space removed (tabs and newlines included)."""
-    return F.regexp_replace(_col(c), EDGE_SPACE_PATTERN, "")
+    return F.trim(_col(c), F.lit(EDGE_SPACE))
+
+
+def _plain_decimal(t: Column) -> Column:
+    """Digits with at most one decimal point and at least one digit, nothing else.
+
+    Removing the digits must leave nothing or a single '.', and must remove something. This
+    uses ``translate`` instead of a regular expression: it is a single pass over the bytes.
+    """
+    rest = F.translate(t, "0123456789", "")
+    return ((rest == "") | (rest == ".")) & (F.length(rest) < F.length(t))
 
 
 def is_decimal_text(c: Column | str) -> Column:
     """True when the trimmed text is plain decimal text; false for null, empty or dirty text."""
-    return F.coalesce(trimmed(c).rlike(DECIMAL_TEXT_PATTERN), F.lit(False))
+    return F.coalesce(_plain_decimal(trimmed(c)), F.lit(False))
 
 
 def decimal_text(c: Column | str, precision: int = 20, scale: int = 8) -> Column:
@@ -37,7 +43,7 @@ def decimal_text(c: Column | str, precision: int = 20, scale: int = 8) -> Column
     out-of-range value is rejected like any other unparseable text instead of failing the job.
     """
     t = trimmed(c)
-    return F.when(t.rlike(DECIMAL_TEXT_PATTERN), t.try_cast(f"decimal({precision},{scale})"))
+    return F.when(_plain_decimal(t), t.try_cast(f"decimal({precision},{scale})"))
 
 
 def epoch_ms_to_ts(c: Column | str) -> Column:

@@ -25,6 +25,7 @@ from tidemark.operators.trades import (
     with_block,
 )
 from tidemark.plans.storage import run_folder
+from tidemark.session import cut_lineage
 from tidemark.sources import read_table
 
 TRADE_COLUMNS = ["symbol", "id", "time", "price", "qty", "quote_qty"]
@@ -32,7 +33,7 @@ BAR_OUTPUT = ["open", "high", "low", "close", "vwap", "vol", "cnt"]
 
 
 def _ticks(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "trade_ticks")
+    return read_table(spark, root, "trade_ticks", spread=True)
 
 
 def land_trades(spark: SparkSession, root: str, target: str) -> dict[str, str]:
@@ -71,21 +72,30 @@ def time_bars_filled(spark: SparkSession, root: str) -> DataFrame:
     return bars.fill_empty_periods(time_bars(spark, root), "minute", "1 minute")
 
 
+def _ordered_trades(spark: SparkSession, root: str) -> DataFrame:
+    """Clean trades for jobs that need per-pair running totals.
+
+    The block prefix sum reads the trades twice (in-block windows and block totals), so the
+    deduplicated trades are checkpointed once instead of being parsed and deduplicated twice.
+    """
+    return cut_lineage(clean_trades(_ticks(spark, root)))
+
+
 def tick_bars(spark: SparkSession, root: str) -> DataFrame:
     """Bars of fifty consecutive trades per pair."""
-    trades = clean_trades(_ticks(spark, root), cluster_block_ms=MINUTE_MS)
+    trades = _ordered_trades(spark, root)
     return bars.tick_bars(trades, 50, block_ms=MINUTE_MS)
 
 
 def volume_bars(spark: SparkSession, root: str) -> DataFrame:
     """Bars cut where a pair's running quantity crosses a multiple of one unit."""
-    trades = clean_trades(_ticks(spark, root), cluster_block_ms=MINUTE_MS)
+    trades = _ordered_trades(spark, root)
     return bars.volume_bars(trades, 1, block_ms=MINUTE_MS)
 
 
 def dollar_bars(spark: SparkSession, root: str) -> DataFrame:
     """Bars cut where a pair's running traded value crosses a multiple of 50,000."""
-    trades = clean_trades(_ticks(spark, root), cluster_block_ms=MINUTE_MS)
+    trades = _ordered_trades(spark, root)
     return bars.dollar_bars(trades, 50_000, block_ms=MINUTE_MS)
 
 
@@ -118,7 +128,7 @@ def vwap(spark: SparkSession, root: str) -> DataFrame:
 
 def cumulative_totals(spark: SparkSession, root: str) -> DataFrame:
     """Running traded quantity and value per pair, trade by trade, in (time, id) order."""
-    trades = clean_trades(_ticks(spark, root), cluster_block_ms=MINUTE_MS)
+    trades = _ordered_trades(spark, root)
     cum = running_totals(
         trades, ["symbol"], ["time_ms", "id"], {"cum_qty": "qty", "cum_quote_qty": "quote_qty"}, block_ms=MINUTE_MS
     )

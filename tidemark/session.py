@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC wall clock (epoch conversions and day boundaries are UTC),
 # adaptive execution for runtime re-planning (partition coalescing, skew-join splitting,
@@ -23,6 +23,7 @@ def local_session(app_name: str = "tidemark", cores: int | str = "*", shuffle_pa
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
     )
     for key, value in RECOMMENDED_CONF.items():
@@ -45,3 +46,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not value:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
     return value
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` in the shared checkpoint folder and continue from the written copy.
+
+    Used where a plan reads the same expensive intermediate twice (the copy is computed once),
+    and so that losing an executor later does not replay everything before this point.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(checkpoint_dir(spark))
+    return df.checkpoint(eager=True)

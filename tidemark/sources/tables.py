@@ -124,6 +124,16 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read landed table ``name`` under ``root`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+def read_table(spark: SparkSession, root: str, name: str, spread: bool = False) -> DataFrame:
+    """Read landed table ``name`` under ``root`` with its declared schema.
+
+    With ``spread``, an input that lands in fewer splits than the cluster has task slots (a
+    single-row-group file, say) is redistributed round-robin so row-level parsing runs in
+    parallel. Inputs with at least that many splits, as any large table has, are left alone.
+    """
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    if spread:
+        slots = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < slots:
+            df = df.repartition(slots)
+    return df
