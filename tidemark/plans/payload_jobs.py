@@ -245,8 +245,8 @@ def spot_prices(spark: SparkSession, root: str) -> DataFrame:
 
 def _latest_array(spark: SparkSession, root: str, endpoint: str, element_schema: str) -> DataFrame:
     payloads = json_arrays(_log(spark, root), endpoint)
-    newest = Window.orderBy(F.col("fetched_at").desc(), F.col("payload_id").desc())
-    latest = payloads.select("payload_id", "fetched_at", "body").withColumn("_rn", F.row_number().over(newest)).filter("_rn = 1")
+    chosen = payloads.agg(F.max_by("payload_id", F.struct("fetched_at", "payload_id")).alias("payload_id"))
+    latest = payloads.join(chosen, "payload_id", "left_semi")
     return latest.select(F.explode(F.from_json("body", f"array<{element_schema}>")).alias("e")).select("e.*")
 
 
