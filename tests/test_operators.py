@@ -149,7 +149,7 @@ def test_fills_keep_series_apart(spark):
 
 
 def test_asof_rate_carries_last_known(spark):
-    from tidemark.plans.fx_jobs import asof_rate_by_date
+    from tidemark.operators.fx import asof_rate_by_date
 
     d = dt.date
     dates = spark.createDataFrame([(d(2020, 1, 1),), (d(2020, 1, 2),), (d(2020, 1, 3),), (d(2020, 1, 6),)], "date date")
@@ -181,3 +181,32 @@ def test_payload_validity(spark):
         is_valid_csv("b", 3).alias("ok"), is_valid_csv(F.lit('a,"b'), 2).alias("open"), csv_fields(F.col("l")).alias("f")
     ).first()
     assert row.ok and not row.open and row.f == ["x", "y, z", 'q "w"']
+
+
+def test_convert_prices_same_day_or_carried(spark):
+    from tidemark.operators.fx import convert_prices
+
+    d = dt.date
+    prices = spark.createDataFrame([(d(2020, 1, 1), 100.0), (d(2020, 1, 2), 100.0), (d(2020, 1, 3), 100.0)], "date date, close double")
+    rates = spark.createDataFrame([(d(2020, 1, 2), 0.9)], "date date, rate double")
+    exact = {r.date: r.close_eur for r in convert_prices(prices, rates, ["close"], "_eur").collect()}
+    carried = {r.date: r.close_eur for r in convert_prices(prices, rates, ["close"], "_eur", carry_forward=True).collect()}
+    assert exact == {d(2020, 1, 1): None, d(2020, 1, 2): 90.0, d(2020, 1, 3): None}
+    assert carried == {d(2020, 1, 1): None, d(2020, 1, 2): 90.0, d(2020, 1, 3): 90.0}
+
+
+def test_aggregate_by_period_with_pandas_reducer(spark):
+    import pandas as pd
+
+    from tidemark.operators.resample import aggregate_by_period
+
+    @F.pandas_udf("double")
+    def spread(v: pd.Series) -> float:
+        return float(v.max() - v.min())
+
+    d = dt.date
+    df = spark.createDataFrame([("A", d(2020, 1, 2), 1.0), ("A", d(2020, 1, 30), 4.0), ("A", d(2020, 2, 3), 2.0)], "s string, t date, v double")
+    got = {r.period_end: r.spread for r in aggregate_by_period(df, ["s"], "t", {"spread": spread}, "v").collect()}
+    assert got == {d(2020, 1, 31): 3.0, d(2020, 2, 29): 0.0}
+    built_in = {r.period_end: r.total for r in aggregate_by_period(df, ["s"], "t", {"total": F.sum}, "v").collect()}
+    assert built_in == {d(2020, 1, 31): 5.0, d(2020, 2, 29): 2.0}

@@ -46,7 +46,9 @@ def aggregate_by_period(
     """Apply caller-supplied reducers to ``value`` per series and calendar period.
 
     A reducer maps a column to an aggregate column: a built-in (``F.sum``, ``F.stddev``), an
-    expression of built-ins, or a grouped-aggregate ``pandas_udf``. ``period`` is ``'month'``,
+    expression of built-ins, or a grouped-aggregate ``pandas_udf`` (Spark evaluates those
+    without a map-side combine and does not mix them with built-ins in one call, so pass
+    them in a call of their own). Prefer built-ins: they combine partial results per partition. ``period`` is ``'month'``,
     ``'quarter'``, ``'year'`` or ``'week'``; the label is the period's last day.
     """
     if period == "month":

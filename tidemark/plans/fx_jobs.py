@@ -6,9 +6,10 @@ Rate tables are keyed by currency pair and business day, so they are bounded by
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators.fx import asof_rate_by_date, convert_prices
 from tidemark.operators.latest import latest_per_key
 from tidemark.operators.returns import log_returns as log_rtn
 from tidemark.operators.returns import simple_returns as simple_rtn
@@ -67,20 +68,6 @@ def cross_rates(spark: SparkSession, root: str, via: str = "EUR") -> DataFrame:
     )
 
 
-def asof_rate_by_date(dates: DataFrame, rate_table: DataFrame) -> DataFrame:
-    """For each date in ``dates``: the latest rate date at or before it with a non-null rate.
-
-    Both inputs are per calendar day (bounded by the date range), so the as-of search runs as
-    one window over a single timeline of days; it never touches the fact rows.
-    """
-    known = rate_table.filter(F.col("rate").isNotNull()).select("date", "rate")
-    timeline = dates.select("date").distinct().join(known, "date", "full_outer")
-    past = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
-    hit = F.when(F.col("rate").isNotNull(), F.struct(F.col("date").alias("d"), F.col("rate").alias("r")))
-    found = timeline.withColumn("_hit", F.last(hit, ignorenulls=True).over(past))
-    return found.select("date", F.col("_hit.r").alias("rate"), F.col("_hit.d").alias("rate_date"))
-
-
 def attach_fx_rate(spark: SparkSession, root: str, base: str = "USD", quote: str = "EUR") -> DataFrame:
     """Every daily quote with the last known ``base``/``quote`` rate on or before its date.
 
@@ -100,18 +87,10 @@ def _listing_currency(spark: SparkSession, root: str) -> DataFrame:
 def convert_currency(spark: SparkSession, root: str, base: str = "USD", quote: str = "EUR") -> DataFrame:
     """Open, high and low of ``base``-listed equities converted at the same day's rate."""
     usd = _listing_currency(spark, root).filter(F.col("currency") == base).select("symbol")
-    q = quotes(spark, root).join(F.broadcast(usd), "symbol", "left_semi")
-    rate = pair_rates(spark, root, base, quote).select("date", F.col("rate").alias("usd_eur"))
-    j = q.join(F.broadcast(rate), "date", "left")
-    return j.select(
-        "symbol",
-        "date",
-        "open",
-        "high",
-        "low",
-        "usd_eur",
-        *[(F.col(c) * F.col("usd_eur")).alias(f"{c}_eur") for c in ["open", "high", "low"]],
-    )
+    q = quotes(spark, root).join(F.broadcast(usd), "symbol", "left_semi").select("symbol", "date", "open", "high", "low")
+    rate = pair_rates(spark, root, base, quote)
+    converted = convert_prices(q, rate, ["open", "high", "low"], "_eur", rate_column="usd_eur")
+    return converted.select("symbol", "date", "open", "high", "low", "usd_eur", "open_eur", "high_eur", "low_eur")
 
 
 def convert_by_listing_currency(spark: SparkSession, root: str, target: str = "EUR") -> DataFrame:

@@ -413,7 +413,9 @@ def classify_payloads(payloads: DataFrame) -> DataFrame:
     one complete JSON value; CSV endpoints: not seven fields per line), 'refusal' (a JSON object
     with a top-level 'Information' key), 'repeat' (an earlier payload, by fetched_at then
     payload_id, with the same endpoint, params and body that is neither empty nor malformed),
-    else 'data'. The body is reduced to a digest before the repeat check shuffles.
+    else 'data'. The body is reduced to a digest before the repeat check shuffles, and the
+    earliest payload per digest is found by an aggregate (map-side combined), so a body repeated
+    across a large share of all payloads is not gathered into one task.
     """
     blank = F.coalesce(trimmed("body") == "", F.lit(True))
     json_ok = is_complete_json("body")
@@ -431,11 +433,14 @@ def classify_payloads(payloads: DataFrame) -> DataFrame:
     )
     digest = F.sha2(F.concat_ws("\u0000", F.col("endpoint"), F.coalesce("params", F.lit("\u0001")), F.col("body")), 256)
     narrow = payloads.select("payload_id", "endpoint", "fetched_at", base.alias("_base"), digest.alias("_digest"))
-    usable = F.col("_base").isin("refusal", "data")
-    w = Window.partitionBy("_digest", usable).orderBy("fetched_at", "payload_id")
-    ranked = narrow.withColumn("_rank", F.row_number().over(w))
-    outcome = F.when(usable & (F.col("_base") == "data") & (F.col("_rank") > 1), F.lit("repeat")).otherwise(F.col("_base"))
-    return ranked.select("payload_id", "endpoint", "fetched_at", outcome.alias("outcome"))
+    usable = narrow.filter(F.col("_base").isin("refusal", "data"))
+    first = usable.groupBy("_digest").agg(
+        F.min_by("payload_id", F.struct("fetched_at", "payload_id")).alias("_first_id")
+    )
+    joined = narrow.join(first, "_digest", "left")
+    repeat = (F.col("_base") == "data") & (F.col("payload_id") != F.col("_first_id"))
+    outcome = F.when(repeat, F.lit("repeat")).otherwise(F.col("_base"))
+    return joined.select("payload_id", "endpoint", "fetched_at", outcome.alias("outcome"))
 
 
 def route_payloads(payloads: DataFrame, outcomes: DataFrame, target: str) -> dict[str, str]:
