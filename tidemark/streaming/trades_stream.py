@@ -185,6 +185,7 @@ def _period_stream(
     files_per_batch: int | None,
     drain: bool,
 ) -> DataFrame:
+    spark.createDataFrame([], T.StructType([T.StructField("batch_id", T.LongType())])).write.mode("append").parquet(f"{target}/emitted")
     first = first_arrivals(trade_stream(spark, landing, files_per_batch), period_ms, allowance_ms)
     query = (
         first.writeStream.outputMode("append")
@@ -194,7 +195,7 @@ def _period_stream(
         .start()
     )
     query.awaitTermination()
-    emitted = _read_emitted(spark, target)
+    emitted = _read_emitted(spark, target, aggs)
     if drain:
         tail = _drain(spark, landing, emitted, period_ms, allowance_ms, aggs)
         tail.write.mode("overwrite").parquet(f"{target}/drained")
@@ -202,14 +203,12 @@ def _period_stream(
     return emitted
 
 
-def _read_emitted(spark: SparkSession, target: str) -> DataFrame:
-    path = f"{target}/emitted"
-    try:
-        return spark.read.parquet(path).drop("batch_id")
-    except Exception as err:  # nothing emitted yet: no files under the folder
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
+def _read_emitted(spark: SparkSession, target: str, aggs) -> DataFrame:
+    """The periods emitted so far (empty, with the right columns, before the first emission)."""
+    empty = spark.createDataFrame([], TRADE_TICKS)
+    columns = counted_trades(first_arrivals(empty, 60_000, 0), 0).groupBy("symbol", "period_end").agg(*aggs()).schema
+    schema = T.StructType([*columns.fields, T.StructField("batch_id", T.LongType())])
+    return spark.read.schema(schema).parquet(f"{target}/emitted").drop("batch_id")
 
 
 def bar_stream(
@@ -257,18 +256,15 @@ def daily_totals_stream(
     return out.select("symbol", day.alias("day"), "cnt", "vol", "value")
 
 
-def _drain(spark: SparkSession, landing: str, emitted: DataFrame | None, period_ms: int, allowance_ms: int, aggs) -> DataFrame:
+def _drain(spark: SparkSession, landing: str, emitted: DataFrame, period_ms: int, allowance_ms: int, aggs) -> DataFrame:
     """Periods the stream has not emitted, computed once from the landed files.
 
     Every period ending at or before the last emitted one has been emitted (or holds no counted
     trade), so only trades after it are read, through a pushed-down time filter.
     """
     raw = spark.read.schema(TRADE_TICKS).parquet(landing)
-    if emitted is not None:
-        last_end_ms = emitted.agg(F.max(F.unix_millis("period_end"))).first()[0]
-        if last_end_ms is not None:
-            raw = raw.filter(F.col("time") >= F.lit(last_end_ms))
+    last_end_ms = emitted.agg(F.max(F.unix_millis("period_end"))).first()[0]
+    if last_end_ms is not None:
+        raw = raw.filter(F.col("time") >= F.lit(last_end_ms))
     tail = counted_trades(first_arrivals(raw, period_ms, allowance_ms), allowance_ms).groupBy("symbol", "period_end").agg(*aggs())
-    if emitted is None:
-        return tail
     return tail.join(emitted.select("symbol", "period_end"), ["symbol", "period_end"], "left_anti")
