@@ -210,3 +210,22 @@ def test_aggregate_by_period_with_pandas_reducer(spark):
     assert got == {d(2020, 1, 31): 3.0, d(2020, 2, 29): 0.0}
     built_in = {r.period_end: r.total for r in aggregate_by_period(df, ["s"], "t", {"total": F.sum}, "v").collect()}
     assert built_in == {d(2020, 1, 31): 5.0, d(2020, 2, 29): 2.0}
+
+
+def test_split_adjust(spark):
+    from tidemark.operators.adjust import split_adjust
+
+    d = dt.date
+    prices = spark.createDataFrame(
+        [("A", d(2020, 1, k), 60.0 / f, 100) for k, f in [(1, 1), (2, 1), (3, 2), (4, 2), (5, 6), (6, 6)]] + [("B", d(2020, 1, 1), 5.0, 7)],
+        "s string, date date, close double, volume bigint",
+    )
+    splits = spark.createDataFrame([("A", d(2020, 1, 3), 2.0), ("A", d(2020, 1, 5), 3.0), ("A", d(2020, 1, 9), 0.0)], "s string, date date, ratio double")
+    got = {(r.s, r.date.day): (r.close, r.volume, r.split_factor) for r in split_adjust(prices, splits, ["s"], "date", ["close"], "volume").collect()}
+    for day in (1, 2):
+        assert got[("A", day)] == pytest.approx((10.0, 600.0, 6.0))
+    for day in (3, 4):
+        assert got[("A", day)] == pytest.approx((10.0, 300.0, 3.0))
+    for day in (5, 6):
+        assert got[("A", day)] == pytest.approx((10.0, 100.0, 1.0))
+    assert got[("B", 1)] == pytest.approx((5.0, 7.0, 1.0))

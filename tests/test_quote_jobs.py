@@ -29,6 +29,8 @@ CASES = {
     "ohlc_violations": (qj.ohlc_violations, sql.OHLC_VIOLATIONS_SQL, ["symbol", "date", "rule"]),
     "lookup_rows": (qj.lookup_rows, sql.LOOKUP_ROWS_SQL, KEY),
     "aggregate_by_period": (qj.aggregate_by_period, sql.AGGREGATE_BY_PERIOD_SQL, ["symbol", "month_end"]),
+    "split_adjusted_prices": (qj.split_adjusted_prices, sql.SPLIT_ADJUSTED_PRICES_SQL, KEY),
+    "total_returns": (qj.total_returns, sql.TOTAL_RETURNS_SQL, KEY),
 }
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.scalar import log_ratio, nulls_from_nan, safe_ratio
+from tidemark.operators.adjust import split_adjust
 from tidemark.operators.correlation import pairwise_correlation
 from tidemark.operators.fills import backward_fill as bfill
 from tidemark.operators.fills import forward_fill as ffill
@@ -278,3 +279,40 @@ def return_correlation(spark: SparkSession, root: str, min_common: int = 20) ->
     least ``min_common`` common return dates."""
     r = _daily_log_returns(spark, root).select("symbol", "date", "r")
     return pairwise_correlation(r, "symbol", "date", "r", min_common=min_common)
+
+
+def _distinct_actions(spark: SparkSession, root: str) -> DataFrame:
+    acts = read_table(spark, root, "corp_actions")
+    return acts.dropDuplicates(["symbol", "date"])
+
+
+def split_adjusted_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Daily prices back-adjusted for stock splits, so a series is comparable across splits.
+
+    ``split_factor`` on a date is the product of the split ratios (new shares per old share)
+    of every split with a later ex-date; prices are divided by it and volume multiplied.
+    """
+    q = quotes(spark, root).select("symbol", "date", "open", "high", "low", "close", "volume")
+    splits = _distinct_actions(spark, root).select("symbol", "date", F.col("stock_splits").alias("ratio"))
+    return split_adjust(q, splits, ["symbol"], "date", ["open", "high", "low", "close"], "volume")
+
+
+def total_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Daily price and total returns of every equity, cash dividends added on their ex-dates.
+
+    ``total_rtn = (close + dividend) / previous close - 1`` with the previous row's raw close;
+    null when either close is missing or the previous close is 0.
+    """
+    q = quotes(spark, root).select("symbol", "date", "close")
+    divs = _distinct_actions(spark, root).filter(F.col("dividends") != 0).select("symbol", "date", F.col("dividends").alias("dividend"))
+    j = q.join(divs, ["symbol", "date"], "left").withColumn("dividend", F.coalesce("dividend", F.lit(0.0)))
+    prev = F.lag("close").over(Window.partitionBy("symbol").orderBy("date"))
+    j = j.withColumn("_prev", prev)
+    return j.select(
+        "symbol",
+        "date",
+        "close",
+        "dividend",
+        (safe_ratio(F.col("close"), F.col("_prev")) - 1).alias("price_rtn"),
+        (safe_ratio(F.col("close") + F.col("dividend"), F.col("_prev")) - 1).alias("total_rtn"),
+    )

@@ -165,3 +165,23 @@ SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, count(*)::BIGINT AS n,
 FROM r a JOIN r b ON a.date = b.date AND a.symbol < b.symbol
 GROUP BY 1, 2 HAVING count(*) >= 20
 """
+
+SPLIT_ADJUSTED_PRICES_SQL = f"""
+WITH q AS ({QUOTES_SQL}),
+s AS (SELECT DISTINCT symbol, date, stock_splits FROM corp_actions WHERE stock_splits > 0),
+f AS (SELECT q.symbol, q.date, any_value(q.open) AS open, any_value(q.high) AS high, any_value(q.low) AS low,
+        any_value(q.close) AS close, any_value(q.volume) AS volume, coalesce(exp(sum(ln(s.stock_splits))), 1.0) AS split_factor
+      FROM q LEFT JOIN s ON s.symbol = q.symbol AND s.date > q.date GROUP BY q.symbol, q.date)
+SELECT symbol, date, open / split_factor AS open, high / split_factor AS high, low / split_factor AS low,
+  close / split_factor AS close, volume * split_factor AS volume, split_factor FROM f
+"""
+
+TOTAL_RETURNS_SQL = f"""
+WITH q AS (SELECT symbol, date, close FROM ({QUOTES_SQL})),
+d AS (SELECT symbol, date, any_value(dividends) AS dividend FROM corp_actions WHERE dividends <> 0 GROUP BY 1, 2),
+j AS (SELECT q.symbol, q.date, q.close, coalesce(d.dividend, 0.0) AS dividend,
+        lag(q.close) OVER (PARTITION BY q.symbol ORDER BY q.date) AS prev
+      FROM q LEFT JOIN d USING (symbol, date))
+SELECT symbol, date, close, dividend, close / NULLIF(prev, 0) - 1 AS price_rtn,
+  (close + dividend) / NULLIF(prev, 0) - 1 AS total_rtn FROM j
+"""
