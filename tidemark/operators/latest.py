@@ -29,7 +29,7 @@ def _order_value(df: DataFrame, order: list[str]) -> Column:
 def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """One row per ``keys``: the row with the greatest ``order`` tuple.
 
-    Rows tied on ``order`` must be copies (the landing contract of every vendor table), so each
+    Rows tied on ``order`` must be copies (a promise of every landed vendor table), so each
     column can be picked on its own with ``max_by``. With fixed-width columns and ordering value
     the aggregate is a hash aggregate with a map-side combine, so a key repeated many times moves
     once per input partition. Rows whose ordering columns are all null are never picked over
