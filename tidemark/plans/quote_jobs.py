@@ -40,9 +40,17 @@ def quotes(spark: SparkSession, root: str) -> DataFrame:
     return latest_quotes(read_table(spark, root, "daily_quotes"))
 
 
-def write_prices(df: DataFrame, path: str) -> None:
-    """Write a prices table clustered by symbol and sorted by date within each file."""
-    df.repartition("symbol").sortWithinPartitions("symbol", "date").write.mode("overwrite").parquet(path)
+def write_prices(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write a prices table partitioned by year, each file sorted by symbol and date."""
+    out = df.withColumn("year", F.year("date")).repartition("year", "symbol").sortWithinPartitions("symbol", "date")
+    writer = out.write.mode(mode).partitionBy("year")
+    if mode == "overwrite":
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path)
+
+
+def read_prices(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).drop("year")
 
 
 def ingest_daily_quotes(spark: SparkSession, root: str) -> DataFrame:
@@ -50,26 +58,37 @@ def ingest_daily_quotes(spark: SparkSession, root: str) -> DataFrame:
     raw = read_table(spark, root, "daily_quotes")
     path = f"{run_folder(spark, 'ingest_daily_quotes')}/prices"
     write_prices(latest_quotes(raw), path)
-    return spark.read.parquet(path)
+    return read_prices(spark, path)
 
 
 def merge_prices(current: DataFrame, updates: DataFrame) -> DataFrame:
-    """Merge downloaded rows into a prices table: per (symbol, date) the later fetched_at wins.
+    """Merge downloaded rows into prices: per (symbol, date) the later fetched_at wins.
 
-    New keys are inserted. Merging the same updates again gives the same table, since a row
+    New keys are inserted. Merging the same updates again gives the same rows, since a row
     only replaces a stored row with an earlier ``fetched_at``.
     """
     cols = current.columns
-    incoming = latest_quotes(updates.select(*cols))
-    both = current.unionByName(incoming)
+    both = current.unionByName(latest_quotes(updates.select(*cols)))
     return latest_per_key(both, ["symbol", "date"], ["fetched_at"]).select(*cols)
 
 
+def upsert_prices(spark: SparkSession, table: str, updates: DataFrame, staging: str) -> None:
+    """Merge ``updates`` into the year-partitioned prices table at ``table``.
+
+    Only the years the updates touch are read, merged and replaced (dynamic partition
+    overwrite); other years are left as they are. The merged years are written to ``staging``
+    first so the table is never rewritten while it is being read.
+    """
+    years = updates.select(F.year("date").alias("year")).distinct()
+    current = spark.read.parquet(table).join(F.broadcast(years), "year", "left_semi").drop("year")
+    write_prices(merge_prices(current, updates), staging)
+    write_prices(spark.read.parquet(staging).drop("year"), table)
+
+
 def upsert_daily_quotes(spark: SparkSession, root: str) -> DataFrame:
     """Build a prices table from each symbol's first download, then merge the later downloads.
 
-    Each merge writes a new version of the table (a table is never rewritten while it is
-    read); the second merge of the same rows must leave the content unchanged.
+    The second merge of the same rows must leave the table unchanged.
     """
     raw = read_table(spark, root, "daily_quotes")
     first_fetch = Window.partitionBy("symbol")
@@ -77,10 +96,11 @@ def upsert_daily_quotes(spark: SparkSession, root: str) -> DataFrame:
     initial = latest_quotes(marked.filter("_first").drop("_first"))
     later = marked.filter(~F.col("_first")).drop("_first")
     base = run_folder(spark, "upsert_daily_quotes")
-    write_prices(initial, f"{base}/v0")
-    write_prices(merge_prices(spark.read.parquet(f"{base}/v0"), later), f"{base}/v1")
-    write_prices(merge_prices(spark.read.parquet(f"{base}/v1"), later), f"{base}/v2")
-    return spark.read.parquet(f"{base}/v2")
+    table = f"{base}/prices"
+    write_prices(initial, table)
+    upsert_prices(spark, table, later, f"{base}/staging-1")
+    upsert_prices(spark, table, later, f"{base}/staging-2")
+    return read_prices(spark, table)
 
 
 def price_history(spark: SparkSession, root: str, start: str = "2010-01-01", end: str = "2023-10-01") -> DataFrame:
