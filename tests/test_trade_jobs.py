@@ -36,3 +36,24 @@ def test_matches_reference_sql(spark, request, which, name):
     job, statement, key = CASES[name]
     problems = compare(job(spark, root), duck(root), statement, key)
     assert not problems, problems
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_trade_size_quantiles_within_rank_bound(spark, request, which):
+    import math
+
+    root = request.getfixturevalue(which)
+    values = duck(root).sql(
+        f"SELECT symbol, CAST(time AS DATE), list(quote_qty ORDER BY quote_qty) FROM ({sql.CLEAN_TRADES_SQL}) GROUP BY 1, 2"
+    ).fetchall()
+    by_day = {(s, d): v for s, d, v in values}
+    rows = tj.trade_size_quantiles(spark, root).collect()
+    assert {(r.symbol, r.day) for r in rows} == set(by_day)
+    for r in rows:
+        sorted_values = by_day[(r.symbol, r.day)]
+        n = len(sorted_values)
+        assert r.n_trades == n
+        for p, q in [(0.5, r.p50), (0.9, r.p90), (0.99, r.p99)]:
+            lo, hi = math.floor(p * n - 0.01 * n), math.ceil(p * n + 0.01 * n)
+            ranks = [i + 1 for i, x in enumerate(sorted_values) if x == q]
+            assert ranks and any(lo <= k <= hi for k in ranks), (r.symbol, r.day, p, q)

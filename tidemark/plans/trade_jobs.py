@@ -213,23 +213,27 @@ def rolling_vwap(spark: SparkSession, root: str, width_minutes: int = 5) -> Data
 def intraday_realized_volatility(spark: SparkSession, root: str, bar_minutes: int = 5) -> DataFrame:
     """Daily realized volatility from log returns between consecutive 5-minute bar closes.
 
-    Bars are computed with a map-side combine; the return window then runs per pair over bar
-    rows (at most 288 a day), never over trades.
+    Bars are computed with a map-side combine. Returns between bars of the same UTC day come
+    from a window per (pair, day), at most 288 bars; a day's first return uses the last close
+    of the pair's previous day with bars, taken from a one-row-per-day table. No window spans a
+    pair's whole history.
     """
     width = bar_minutes * MINUTE_MS
     trades = clean_trades(_ticks(spark, root))
     ordk = order_key("time_ms", "id")
     closes = trades.groupBy("symbol", block_start("time_ms", width).alias("bar_ms")).agg(
         F.max_by("price", ordk).alias("close")
+    ).withColumn("day", F.to_date(epoch_ms_to_ts("bar_ms")))
+    in_day = Window.partitionBy("symbol", "day").orderBy("bar_ms")
+    closes = closes.withColumn("_prev", F.lag("close").over(in_day))
+    day_last = closes.groupBy("symbol", "day").agg(F.max_by("close", "bar_ms").alias("_last"))
+    carried = day_last.select(
+        "symbol", "day", F.lag("_last").over(Window.partitionBy("symbol").orderBy("day")).alias("_carry")
     )
-    w = Window.partitionBy("symbol").orderBy("bar_ms")
-    prev = F.lag("close").over(w)
+    joined = closes.join(carried, ["symbol", "day"])
+    prev = F.coalesce(F.col("_prev"), F.col("_carry"))
     ratio = F.try_divide(F.col("close").cast("double"), prev.cast("double"))
-    rets = closes.select(
-        "symbol",
-        F.to_date(epoch_ms_to_ts("bar_ms")).alias("day"),
-        F.when(ratio > 0, F.ln(ratio)).alias("r"),
-    ).filter(F.col("r").isNotNull())
+    rets = joined.select("symbol", "day", F.when(ratio > 0, F.ln(ratio)).alias("r")).filter(F.col("r").isNotNull())
     return rets.groupBy("symbol", "day").agg(
         F.sqrt(F.sum(F.col("r") * F.col("r"))).alias("rv"), F.count(F.lit(1)).alias("n_returns")
     )
