@@ -253,7 +253,9 @@ WITH p AS (SELECT payload_id, symbol, body FROM payload_log
              AND NOT list_contains(json_keys(body), 'Information')
            QUALIFY row_number() OVER (PARTITION BY symbol {_LATEST}) = 1)
 SELECT symbol, e.key AS attribute,
-  CASE WHEN e.type = 'NULL' THEN NULL WHEN e.type = 'VARCHAR' THEN json_extract_string(e.value, '$') ELSE e.value END AS value
+  CASE WHEN e.type = 'NULL' THEN NULL
+       WHEN e.type = 'VARCHAR' THEN json_extract_string(e.value, '$')
+       ELSE CAST(e.value AS VARCHAR) END AS value
 FROM p, json_each(p.body) e
 """
 
