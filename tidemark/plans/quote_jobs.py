@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.scalar import log_ratio, nulls_from_nan, safe_ratio
+from tidemark.functions.scalar import nulls_from_nan, safe_ratio
 from tidemark.operators.adjust import split_adjust
 from tidemark.operators.correlation import pairwise_correlation
 from tidemark.operators.fills import backward_fill as bfill
