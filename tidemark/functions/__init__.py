@@ -10,6 +10,7 @@ from tidemark.functions.scalar import (
     nan_to_null,
     nulls_from_nan,
     order_key,
+    rounded,
     safe_ratio,
 )
 
@@ -23,5 +24,6 @@ __all__ = [
     "nan_to_null",
     "nulls_from_nan",
     "order_key",
+    "rounded",
     "safe_ratio",
 ]

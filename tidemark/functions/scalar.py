@@ -97,3 +97,8 @@ def order_key(time_ms: Column | str, tie: Column | str) -> Column:
     return t * F.lit("18446744073709551616").cast("decimal(38,0)") + (
         k + F.lit("9223372036854775808").cast("decimal(38,0)")
     )
+
+
+def rounded(c: Column | str, digits: int = 3) -> Column:
+    """Round half to even for display; operators themselves never round."""
+    return F.bround(_col(c), digits)

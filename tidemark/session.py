@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC wall clock (epoch conversions and day boundaries are UTC),
 # adaptive execution for runtime re-planning (partition coalescing, skew-join splitting,
-# broadcast conversion of sides that turn out small), and ANSI arithmetic.
+# broadcast conversion of sides that turn out small), ANSI arithmetic, and removal of
+# checkpoint files once the DataFrames using them are gone.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

@@ -133,7 +133,12 @@ def read_table(spark: SparkSession, root: str, name: str, spread: bool = False)
     """
     df = spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
     if spread:
-        slots = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < slots:
+        try:
+            slots = spark.sparkContext.defaultParallelism
+            splits = df.rdd.getNumPartitions()
+        except Exception:
+            # Spark Connect sessions expose neither; the input is then read as it is.
+            return df
+        if splits < slots:
             df = df.repartition(slots)
     return df
