@@ -4,9 +4,10 @@ Trade files land in a folder in arrival order; each job reads them with ``readSt
 its progress in a checkpoint folder, so a stopped job resumes where it left off.
 
 * ``land_trades_stream`` deduplicates across micro-batches with ``foreachBatch``: each batch
-  collapses its own copies, drops trades already landed within the redelivery horizon, and
-  writes its new trades into its own ``batch_id=N`` partition. A replayed batch overwrites
-  that partition, so restarts neither lose nor repeat trades.
+  collapses its own copies, drops trades already landed within the redelivery horizon (read
+  through ``received_date`` partition pruning), and writes its new trades into its own
+  ``received_date=D/batch_id=N`` partitions. A replayed batch overwrites exactly those
+  partitions, so restarts neither lose nor repeat trades.
 * ``bar_stream`` and ``daily_totals_stream`` are event-time aggregations: a trade counts only if
   it arrived within the allowed lateness after its period ended. The watermark delay is the
   allowance plus the period width, so no counted trade is ever discarded as late, and append
@@ -32,6 +33,7 @@ TRADES_SCHEMA = T.StructType(
         T.StructField("qty", T.DecimalType(20, 8)),
         T.StructField("quote_qty", T.DecimalType(20, 8)),
         T.StructField("first_received_at", T.TimestampType()),
+        T.StructField("received_date", T.DateType()),
         T.StructField("batch_id", T.LongType()),
     ]
 )
@@ -56,13 +58,15 @@ def _land_batch(target: str, horizon_hours: int):
             first_seen_us = batch.agg(F.min(F.unix_micros("received_at"))).first()[0]
             if first_seen_us is None:
                 return
-            horizon_start = F.timestamp_micros(F.lit(first_seen_us - horizon_hours * 3_600_000_000))
+            horizon_us = first_seen_us - horizon_hours * 3_600_000_000
+            horizon_start = F.timestamp_micros(F.lit(horizon_us))
             merged = collapse_copies(typed_ticks(batch))
             landed = (
                 spark.read.schema(TRADES_SCHEMA)
                 .parquet(trades_path)
                 .filter(
-                    (F.col("batch_id") < batch_id)
+                    (F.col("received_date") >= F.to_date(horizon_start))
+                    & (F.col("batch_id") < batch_id)
                     & (F.col("first_received_at") >= horizon_start)
                 )
                 .select("symbol", "id")
@@ -76,8 +80,15 @@ def _land_batch(target: str, horizon_hours: int):
                 "qty",
                 "quote_qty",
                 "first_received_at",
+                F.to_date("first_received_at").alias("received_date"),
+                F.lit(batch_id).cast("bigint").alias("batch_id"),
+            )
+            (
+                valid.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("received_date", "batch_id")
+                .parquet(trades_path)
             )
-            valid.write.mode("overwrite").parquet(f"{trades_path}/batch_id={batch_id}")
             bad = fresh.filter(~F.col("valid")).select("symbol", "id")
             batch.join(bad, ["symbol", "id"], "left_semi").write.mode("overwrite").parquet(
                 f"{quarantine_path}/batch_id={batch_id}"
@@ -101,7 +112,7 @@ def land_trades_stream(
     Trades redelivered within ``horizon_hours`` of their first landing are dropped; the lookup
     reads only trades first received within that horizon, not the whole table.
     """
-    spark.createDataFrame([], TRADES_SCHEMA).write.mode("append").partitionBy("batch_id").parquet(f"{target}/trades")
+    spark.createDataFrame([], TRADES_SCHEMA).write.mode("append").partitionBy("received_date", "batch_id").parquet(f"{target}/trades")
     query = (
         trade_stream(spark, landing, files_per_batch)
         .writeStream.foreachBatch(_land_batch(target, horizon_hours))
