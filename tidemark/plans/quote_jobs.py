@@ -32,8 +32,14 @@ QUOTE_COLUMNS = ["symbol", "date", "open", "high", "low", "close", "adj_close",
 
 
 def latest_quotes(raw: DataFrame) -> DataFrame:
-    """One row per (symbol, date) from the latest download, NaN as null; keeps fetched_at."""
-    return nulls_from_nan(latest_per_key(raw, ["symbol", "date"], ["fetched_at"]), PRICE_COLUMNS)
+    """One row per (symbol, date) from the latest download, NaN as null; keeps fetched_at.
+
+    Rows are hash-partitioned by symbol first: that satisfies both this per-(symbol, date)
+    aggregate and the per-symbol windows most quote jobs run next, so one shuffle serves both.
+    A symbol holds at most one row per calendar day and download, so the partitioning is
+    bounded by the calendar.
+    """
+    return nulls_from_nan(latest_per_key(raw.repartition("symbol"), ["symbol", "date"], ["fetched_at"]), PRICE_COLUMNS)
 
 
 def quotes(spark: SparkSession, root: str) -> DataFrame:
