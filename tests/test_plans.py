@@ -39,8 +39,15 @@ def test_no_python_evaluation(spark, sf001, job):
 
 
 def test_top_k_limits_before_the_shuffle(spark, sf001):
-    for df in (trade_jobs.recent_trades(spark, sf001), quote_jobs.first_observations(spark, sf001), quote_jobs.sample_rows(spark, sf001)):
-        assert "WindowGroupLimit" in plan(df) and "Partial" in plan(df)
+    text = plan(trade_jobs.recent_trades(spark, sf001))
+    assert "WindowGroupLimit" in text and "Partial" in text
+
+
+def test_quote_jobs_shuffle_once(spark, sf001):
+    """The latest-download dedup and the per-symbol windows share one partitioning."""
+    for job in (quote_jobs.first_observations, quote_jobs.sample_rows, quote_jobs.price_returns, quote_jobs.interpolate_linear):
+        text = plan(job(spark, sf001))
+        assert text.count("Exchange hashpartitioning") == 1, text
 
 
 def test_bar_aggregates_combine_map_side(spark, sf001):
