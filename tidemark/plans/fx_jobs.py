@@ -19,8 +19,11 @@ from tidemark.sources import read_table
 
 
 def rates(spark: SparkSession, root: str) -> DataFrame:
-    """One rate per (base, quote, date): the latest publication; a null rate is kept."""
-    fx = read_table(spark, root, "fx_releases")
+    """One rate per (base, quote, date): the latest publication; a null rate is kept.
+
+    Partitioned by pair first, so per-pair windows downstream reuse the dedup's shuffle.
+    """
+    fx = read_table(spark, root, "fx_releases").repartition("base", "quote")
     return latest_per_key(fx, ["base", "quote", "date"], ["published_at"]).select("base", "quote", "date", "rate")
 
 
