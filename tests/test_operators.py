@@ -229,3 +229,20 @@ def test_split_adjust(spark):
     for day in (5, 6):
         assert got[("A", day)] == pytest.approx((10.0, 100.0, 1.0))
     assert got[("B", 1)] == pytest.approx((5.0, 7.0, 1.0))
+
+
+def test_csv_file_readers(spark, tmp_path):
+    from tidemark.sources.files import read_ipo_calendar_files, read_price_history_files
+
+    # made-up download files for the test
+    ipo = tmp_path / "ipo" / "calendar.csv"
+    ipo.parent.mkdir()
+    ipo.write_text('symbol,name,ipoDate,priceRangeLow,priceRangeHigh,currency,exchange\r\nNEW,"Acme, Class ""A"" ",2024-07-01,9.5,0,USD,XNYS\r\n', encoding="utf-8")
+    rows = read_ipo_calendar_files(spark, str(ipo.parent)).collect()
+    assert [tuple(r) for r in rows] == [("NEW", 'Acme, Class "A" ', "2024-07-01", "9.5", "0", "USD", "XNYS")]
+    prices = tmp_path / "prices"
+    prices.mkdir()
+    (prices / "ABC.csv").write_text("Date,Open,High,Low,Close,Adj Close,Volume\n2020-01-02,1,2,0.5,1.5,1.4,100\n")
+    (prices / "XYZ.csv").write_text("Date,Open,High,Low,Close,Adj Close,Volume\n2020-01-02,3,4,2.5,3.5,3.4,7\n")
+    got = sorted((r.symbol, r.close, r.volume) for r in read_price_history_files(spark, str(prices)).collect())
+    assert got == [("ABC", 1.5, 100), ("XYZ", 3.5, 7)]
