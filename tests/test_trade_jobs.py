@@ -57,3 +57,17 @@ def test_trade_size_quantiles_within_rank_bound(spark, request, which):
             lo, hi = math.floor(p * n - 0.01 * n), math.ceil(p * n + 0.01 * n)
             ranks = [i + 1 for i, x in enumerate(sorted_values) if x == q]
             assert ranks and any(lo <= k <= hi for k in ranks), (r.symbol, r.day, p, q)
+
+
+@pytest.mark.parametrize("name", ["ohlc", "vwap", "intraday_realized_volatility", "backfill_bars_range"])
+def test_utc_days_whatever_the_session_time_zone(spark, sf001, tmp_path, name):
+    """Jobs run in a New York session bucket trades by UTC day all the same."""
+    job, statement, key = CASES[name]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        job(spark, sf001).write.parquet(str(tmp_path / "out"))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    problems = compare(spark.read.parquet(str(tmp_path / "out")), duck(sf001), statement, key)
+    assert not problems, problems

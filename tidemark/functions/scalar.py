@@ -5,6 +5,8 @@ All of these compile to JVM expressions inside whole-stage code generation.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -102,3 +104,14 @@ def order_key(time_ms: Column | str, tie: Column | str) -> Column:
 def rounded(c: Column | str, digits: int = 3) -> Column:
     """Round half to even for display; operators themselves never round."""
     return F.bround(_col(c), digits)
+
+
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_millis(_col(ts)) / F.lit(86_400_000)).cast("int"))
+
+
+def utc_timestamp(text: str) -> Column:
+    """A timestamp literal read as UTC wall-clock text (``YYYY-MM-DD[ HH:MM[:SS]]``)."""
+    moment = dt.datetime.fromisoformat(text).replace(tzinfo=dt.timezone.utc)
+    return F.timestamp_millis(F.lit(int(moment.timestamp() * 1000)))

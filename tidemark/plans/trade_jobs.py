@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.scalar import epoch_ms_to_ts, order_key
+from tidemark.functions.scalar import epoch_ms_to_ts, order_key, utc_date, utc_timestamp
 from tidemark.operators import bars
 from tidemark.operators.ordering import running_totals
 from tidemark.operators.trades import (
@@ -46,7 +46,7 @@ def land_trades(spark: SparkSession, root: str, target: str) -> dict[str, str]:
     trades = clean_trades(ticks).select(*TRADE_COLUMNS, "first_received_at")
     paths = {"trades": f"{target}/trades", "quarantine": f"{target}/quarantine"}
     (
-        trades.withColumn("trade_date", F.to_date("time"))
+        trades.withColumn("trade_date", utc_date("time"))
         .write.mode("overwrite")
         .partitionBy("trade_date")
         .parquet(paths["trades"])
@@ -103,7 +103,7 @@ def ohlc(spark: SparkSession, root: str) -> DataFrame:
     """Daily open, high, low and close per pair (UTC days)."""
     trades = clean_trades(_ticks(spark, root))
     ordk = order_key("time_ms", "id")
-    return trades.groupBy("symbol", F.to_date("time").alias("day")).agg(
+    return trades.groupBy("symbol", utc_date("time").alias("day")).agg(
         F.min_by("price", ordk).alias("open"),
         F.max("price").alias("high"),
         F.min("price").alias("low"),
@@ -114,7 +114,7 @@ def ohlc(spark: SparkSession, root: str) -> DataFrame:
 def vwap(spark: SparkSession, root: str) -> DataFrame:
     """Daily quantity-weighted average price and traded quantity per pair."""
     trades = clean_trades(_ticks(spark, root))
-    agg = trades.groupBy("symbol", F.to_date("time").alias("day")).agg(
+    agg = trades.groupBy("symbol", utc_date("time").alias("day")).agg(
         F.sum(F.col("price") * F.col("qty")).alias("_pq"),
         F.sum("qty").cast(TOTAL_TYPE).alias("qty_total"),
     )
@@ -223,7 +223,7 @@ def intraday_realized_volatility(spark: SparkSession, root: str, bar_minutes: in
     ordk = order_key("time_ms", "id")
     closes = trades.groupBy("symbol", block_start("time_ms", width).alias("bar_ms")).agg(
         F.max_by("price", ordk).alias("close")
-    ).withColumn("day", F.to_date(epoch_ms_to_ts("bar_ms")))
+    ).withColumn("day", utc_date(epoch_ms_to_ts("bar_ms")))
     in_day = Window.partitionBy("symbol", "day").orderBy("bar_ms")
     closes = closes.withColumn("_prev", F.lag("close").over(in_day))
     day_last = closes.groupBy("symbol", "day").agg(F.max_by("close", "bar_ms").alias("_last"))
@@ -246,7 +246,7 @@ def trade_size_quantiles(spark: SparkSession, root: str, accuracy: int = 1000) -
     hot pair-day never collects its trades in one place; the rank error is at most n/accuracy.
     """
     trades = clean_trades(_ticks(spark, root))
-    agg = trades.groupBy("symbol", F.to_date("time").alias("day")).agg(
+    agg = trades.groupBy("symbol", utc_date("time").alias("day")).agg(
         F.count(F.lit(1)).alias("n_trades"),
         F.percentile_approx("quote_qty", [0.5, 0.9, 0.99], accuracy).alias("_q"),
     )
@@ -265,7 +265,7 @@ BAR_TABLE_COLUMNS = ["symbol", "minute", *BAR_OUTPUT]
 
 def write_bar_table(bar_rows: DataFrame, path: str) -> None:
     """Write a one-minute bar table partitioned by UTC day of the bar."""
-    bar_rows.withColumn("day", F.to_date("minute")).write.mode("overwrite").partitionBy("day").parquet(path)
+    bar_rows.withColumn("day", utc_date("minute")).write.mode("overwrite").partitionBy("day").parquet(path)
 
 
 def backfill_bars(spark: SparkSession, table: str, trades: DataFrame, start: str, end: str, staging: str) -> None:
@@ -277,10 +277,10 @@ def backfill_bars(spark: SparkSession, table: str, trades: DataFrame, start: str
     ``staging`` so the rewrite never reads the files it replaces. Running it again with the same
     trades writes the same content.
     """
-    lo, hi = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
+    lo, hi = utc_timestamp(start), utc_timestamp(end)
     minute = F.date_trunc("minute", "time")
     fresh = bars.period_bars(trades.filter((minute >= lo) & (minute < hi)), MINUTE_MS, label="minute")
-    first_day = spark.range(1).select(F.to_date(lo).alias("d"), F.to_date(hi - F.expr("interval 1 microsecond")).alias("e"))
+    first_day = spark.range(1).select(utc_date(lo).alias("d"), utc_date(hi - F.expr("interval 1 millisecond")).alias("e"))
     days = first_day.select(F.explode(F.sequence("d", "e")).alias("day"))
     stored = spark.read.parquet(table).join(F.broadcast(days), "day", "left_semi")
     kept = stored.filter(~((F.col("minute") >= lo) & (F.col("minute") < hi)))
@@ -307,7 +307,7 @@ def backfill_bars_range(
     trades = clean_trades(_ticks(spark, root))
     base = run_folder(spark, "backfill_bars_range")
     table = f"{base}/bars"
-    early = trades.filter(F.col("first_received_at") < F.lit(stored_before).cast("timestamp"))
+    early = trades.filter(F.col("first_received_at") < utc_timestamp(stored_before))
     write_bar_table(bars.period_bars(early, MINUTE_MS, label="minute"), table)
     backfill_bars(spark, table, trades, start, end, f"{base}/staging-1")
     backfill_bars(spark, table, trades, start, end, f"{base}/staging-2")

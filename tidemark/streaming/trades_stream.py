@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.scalar import epoch_ms_to_ts, order_key
+from tidemark.functions.scalar import epoch_ms_to_ts, order_key, utc_date
 from tidemark.operators.trades import TOTAL_TYPE, collapse_copies, typed_ticks
 from tidemark.sources.tables import TRADE_TICKS
 
@@ -65,7 +65,7 @@ def _land_batch(target: str, horizon_hours: int):
                 spark.read.schema(TRADES_SCHEMA)
                 .parquet(trades_path)
                 .filter(
-                    (F.col("received_date") >= F.to_date(horizon_start))
+                    (F.col("received_date") >= utc_date(horizon_start))
                     & (F.col("batch_id") < batch_id)
                     & (F.col("first_received_at") >= horizon_start)
                 )
@@ -80,7 +80,7 @@ def _land_batch(target: str, horizon_hours: int):
                 "qty",
                 "quote_qty",
                 "first_received_at",
-                F.to_date("first_received_at").alias("received_date"),
+                utc_date("first_received_at").alias("received_date"),
                 F.lit(batch_id).cast("bigint").alias("batch_id"),
             )
             (
@@ -263,7 +263,7 @@ def daily_totals_stream(
     """Per pair and UTC day: count, quantity and value of counted trades, emitted once per day."""
     day_ms = 86_400_000
     out = _period_stream(spark, landing, target, checkpoint, day_ms, allowance_ms, daily_aggregates, files_per_batch, drain)
-    day = F.to_date(epoch_ms_to_ts(F.unix_millis("period_end") - day_ms))
+    day = utc_date(epoch_ms_to_ts(F.unix_millis("period_end") - day_ms))
     return out.select("symbol", day.alias("day"), "cnt", "vol", "value")
 
 
