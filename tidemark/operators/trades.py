@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from tidemark.functions.scalar import decimal_text, epoch_ms_to_ts
 
 MINUTE_MS = 60_000
-DAY_MS = 86_400_000
 
-TRADE_VALUE_TYPE = "decimal(20,8)"
+# Sums of decimal(20,8) trade values.
 TOTAL_TYPE = "decimal(30,8)"
 
 
@@ -72,7 +71,7 @@ def with_block(df: DataFrame, block_ms: int, time_ms: str = "time_ms") -> DataFr
     """Ensure a ``block`` column of width ``block_ms``; an existing one of that width is kept.
 
     The width travels in the column's metadata, so an operator can tell whether the clustering
-    done by ``collapse_copies`` fits its own blocks and reuse it.
+    done by ``clean_trades(..., cluster_block_ms=...)`` fits its own blocks and reuse it.
     """
     if "block" in df.columns and df.schema["block"].metadata.get("block_ms") == block_ms:
         return df
