@@ -35,7 +35,7 @@ def pair_rates(spark: SparkSession, root: str, base: str, quote: str) -> DataFra
 def ingest_fx_history(spark: SparkSession, root: str) -> DataFrame:
     """Land published rates as one rate per pair and day (latest publication wins)."""
     path = f"{run_folder(spark, 'ingest_fx_history')}/fx_rates"
-    rates(spark, root).repartition("base", "quote").sortWithinPartitions("base", "quote", "date").write.mode("overwrite").parquet(path)
+    rates(spark, root).repartition("base", "quote").sortWithinPartitions("base", "quote", "date").write.parquet(path)
     return spark.read.parquet(path)
 
 

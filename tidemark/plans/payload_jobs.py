@@ -448,8 +448,8 @@ def route_payloads(payloads: DataFrame, outcomes: DataFrame, target: str) -> dic
     refused payloads (with their outcome); repeats are skipped."""
     tagged = payloads.join(outcomes.select("payload_id", "outcome"), "payload_id")
     paths = {"data": f"{target}/data", "quarantine": f"{target}/quarantine"}
-    tagged.filter(F.col("outcome") == "data").drop("outcome").write.mode("overwrite").partitionBy("endpoint").parquet(paths["data"])
-    tagged.filter(F.col("outcome").isin("empty", "malformed", "refusal")).write.mode("overwrite").parquet(paths["quarantine"])
+    tagged.filter(F.col("outcome") == "data").drop("outcome").write.partitionBy("endpoint").parquet(paths["data"])
+    tagged.filter(F.col("outcome").isin("empty", "malformed", "refusal")).write.parquet(paths["quarantine"])
     return paths
 
 
@@ -458,7 +458,7 @@ def triage_payloads(spark: SparkSession, root: str) -> DataFrame:
     payloads = _log(spark, root)
     target = run_folder(spark, "triage_payloads")
     outcomes = classify_payloads(payloads)
-    outcomes.write.mode("overwrite").parquet(f"{target}/outcomes")
+    outcomes.write.parquet(f"{target}/outcomes")
     written = spark.read.parquet(f"{target}/outcomes")
     route_payloads(payloads, written, target)
     return written

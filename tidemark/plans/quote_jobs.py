@@ -46,12 +46,16 @@ def quotes(spark: SparkSession, root: str) -> DataFrame:
     return latest_quotes(read_table(spark, root, "daily_quotes"))
 
 
-def write_prices(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a prices table partitioned by year, each file sorted by symbol and date."""
+def write_prices(df: DataFrame, path: str, replace_years: bool = False) -> None:
+    """Write a prices table partitioned by year, each file sorted by symbol and date.
+
+    A new table fails if ``path`` exists. With ``replace_years`` the year partitions present in
+    ``df`` replace the same years of the table at ``path``; other years stay as they are.
+    """
     out = df.withColumn("year", F.year("date")).repartition("year", "symbol").sortWithinPartitions("symbol", "date")
-    writer = out.write.mode(mode).partitionBy("year")
-    if mode == "overwrite":
-        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer = out.write.partitionBy("year")
+    if replace_years:
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
 
 
@@ -88,7 +92,7 @@ def upsert_prices(spark: SparkSession, table: str, updates: DataFrame, staging:
     years = updates.select(F.year("date").alias("year")).distinct()
     current = spark.read.parquet(table).join(F.broadcast(years), "year", "left_semi").drop("year")
     write_prices(merge_prices(current, updates), staging)
-    write_prices(spark.read.parquet(staging).drop("year"), table)
+    write_prices(spark.read.parquet(staging).drop("year"), table, replace_years=True)
 
 
 def upsert_daily_quotes(spark: SparkSession, root: str) -> DataFrame:

@@ -47,11 +47,10 @@ def land_trades(spark: SparkSession, root: str, target: str) -> dict[str, str]:
     paths = {"trades": f"{target}/trades", "quarantine": f"{target}/quarantine"}
     (
         trades.withColumn("trade_date", utc_date("time"))
-        .write.mode("overwrite")
-        .partitionBy("trade_date")
+        .write.partitionBy("trade_date")
         .parquet(paths["trades"])
     )
-    invalid_trades(ticks).write.mode("overwrite").parquet(paths["quarantine"])
+    invalid_trades(ticks).write.parquet(paths["quarantine"])
     return paths
 
 
@@ -263,9 +262,17 @@ def trade_size_quantiles(spark: SparkSession, root: str, accuracy: int = 1000) -
 BAR_TABLE_COLUMNS = ["symbol", "minute", *BAR_OUTPUT]
 
 
-def write_bar_table(bar_rows: DataFrame, path: str) -> None:
-    """Write a one-minute bar table partitioned by UTC day of the bar."""
-    bar_rows.withColumn("day", utc_date("minute")).write.mode("overwrite").partitionBy("day").parquet(path)
+def write_bar_table(bar_rows: DataFrame, path: str, replace_days: bool = False) -> None:
+    """Write a one-minute bar table partitioned by UTC day of the bar.
+
+    A new table fails if ``path`` exists. With ``replace_days`` the day partitions present in
+    ``bar_rows`` replace the same days of the table at ``path`` and all other days stay as they
+    are (dynamic partition overwrite).
+    """
+    writer = bar_rows.withColumn("day", utc_date("minute")).write.partitionBy("day")
+    if replace_days:
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path)
 
 
 def backfill_bars(spark: SparkSession, table: str, trades: DataFrame, start: str, end: str, staging: str) -> None:
@@ -286,13 +293,7 @@ def backfill_bars(spark: SparkSession, table: str, trades: DataFrame, start: str
     kept = stored.filter(~((F.col("minute") >= lo) & (F.col("minute") < hi)))
     merged = kept.select(*BAR_TABLE_COLUMNS).unionByName(fresh.select(*BAR_TABLE_COLUMNS))
     write_bar_table(merged, staging)
-    (
-        spark.read.parquet(staging)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(table)
-    )
+    write_bar_table(spark.read.parquet(staging).drop("day"), table, replace_days=True)
 
 
 def backfill_bars_range(

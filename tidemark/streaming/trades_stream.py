@@ -16,6 +16,8 @@ its progress in a checkpoint folder, so a stopped job resumes where it left off.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -208,9 +210,9 @@ def _period_stream(
     query.awaitTermination()
     emitted = _read_emitted(spark, target, aggs)
     if drain:
-        tail = _drain(spark, landing, emitted, period_ms, allowance_ms, aggs)
-        tail.write.mode("overwrite").parquet(f"{target}/drained")
-        emitted = emitted.unionByName(spark.read.parquet(f"{target}/drained"))
+        drained = f"{target}/drained/{uuid.uuid4().hex}"
+        _drain(spark, landing, emitted, period_ms, allowance_ms, aggs).write.parquet(drained)
+        emitted = emitted.unionByName(spark.read.parquet(drained))
     return emitted
 
 
@@ -235,7 +237,8 @@ def bar_stream(
     """Bars of ``period_ms`` from counted trades, each emitted once after its allowance.
 
     With ``drain`` (a bounded input that has fully landed), periods still open when the input
-    ends are computed once from the landed files and added.
+    ends are computed once from the landed files, written to a fresh folder under ``target``
+    and added to the result.
     """
     out = _period_stream(spark, landing, target, checkpoint, period_ms, allowance_ms, bar_aggregates, files_per_batch, drain)
     return out.select(
