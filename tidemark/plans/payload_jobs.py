@@ -28,7 +28,6 @@ from tidemark.sources.payloads import (
 )
 
 OHLCV_FIELDS = ["1. open", "2. high", "3. low", "4. close", "5. volume"]
-SERIES_SCHEMA = "struct<`Meta Data`: map<string,string>, series: map<string, map<string,string>>>"
 
 
 def _log(spark: SparkSession, root: str) -> DataFrame:
