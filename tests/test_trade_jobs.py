@@ -59,7 +59,7 @@ def test_trade_size_quantiles_within_rank_bound(spark, request, which):
             assert ranks and any(lo <= k <= hi for k in ranks), (r.symbol, r.day, p, q)
 
 
-@pytest.mark.parametrize("name", ["ohlc", "vwap", "intraday_realized_volatility", "backfill_bars_range"])
+@pytest.mark.parametrize("name", ["ohlc", "vwap", "intraday_realized_volatility", "backfill_bars_range", "time_bars_filled", "rolling_vwap"])
 def test_utc_days_whatever_the_session_time_zone(spark, sf001, tmp_path, name):
     """Jobs run in a New York session bucket trades by UTC day all the same."""
     job, statement, key = CASES[name]
