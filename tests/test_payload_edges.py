@@ -75,3 +75,4 @@ def test_spot_prices_optional_fields(spark, tmp_path):
     c1 = got[("c1", "usd")]
     assert (c1.price, c1.market_cap, c1.vol_24h, c1.last_updated_at) == (2.5, 10.0, None, dt.datetime(2024, 6, 3, 12, 0, 0))
     assert got[("c2", "eur")].change_24h is None
+

@@ -1,5 +1,7 @@
 """Trade jobs against their reference SQL, on the sf0.01 tables and on the odd-rows copy."""
 
+import datetime as dt
+
 import pytest
 
 from tests.compare import compare, duck
@@ -71,3 +73,25 @@ def test_utc_days_whatever_the_session_time_zone(spark, sf001, tmp_path, name):
         spark.conf.set("spark.sql.session.timeZone", before)
     problems = compare(spark.read.parquet(str(tmp_path / "out")), duck(sf001), statement, key)
     assert not problems, problems
+
+
+def test_trade_duplicates_counts(spark, tmp_path):
+    schema = (
+        "symbol string, id bigint, price string, qty string, quote_qty string, time bigint, "
+        "is_buyer_maker boolean, is_best_match boolean, batch_id bigint, received_at timestamp"
+    )
+    t0 = dt.datetime(2024, 6, 3, 12, 0, 0)
+    r1, r2 = t0, t0 + dt.timedelta(hours=2)
+    rows = [
+        ("P", 1, "1", "1", "1", 1, True, True, 1, r1),
+        ("P", 1, "1", "1", "1", 1, True, True, 1, r1),      # exact repeat
+        ("P", 2, None, "1", "1", 2, True, True, 1, r1),
+        ("P", 2, None, "1", "1", 2, True, True, 1, r1),     # exact repeat with a null field
+        ("P", 2, None, "1", "1", 2, True, True, 9, r2),     # redelivery
+        ("P", 3, "1", "1", "1", 3, False, True, 1, r1),
+        ("Q", 1, "1", "1", "1", 1, True, True, 1, r1),
+    ]
+    root = tmp_path / "landed"
+    spark.createDataFrame(rows, schema).write.parquet(str(root / "trade_ticks.parquet"))
+    got = {r.symbol: tuple(r)[1:] for r in tj.trade_duplicates(spark, str(root)).collect()}
+    assert got == {"P": (6, 3, 2, 1), "Q": (1, 1, 0, 0)}
