@@ -31,6 +31,7 @@ CASES = {
     "aggregate_by_period": (qj.aggregate_by_period, sql.AGGREGATE_BY_PERIOD_SQL, ["symbol", "month_end"]),
     "split_adjusted_prices": (qj.split_adjusted_prices, sql.SPLIT_ADJUSTED_PRICES_SQL, KEY),
     "total_returns": (qj.total_returns, sql.TOTAL_RETURNS_SQL, KEY),
+    "ewma_volatility": (qj.ewma_volatility, sql.EWMA_VOLATILITY_SQL, KEY),
 }
 
 

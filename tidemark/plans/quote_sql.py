@@ -185,3 +185,15 @@ j AS (SELECT q.symbol, q.date, q.close, coalesce(d.dividend, 0.0) AS dividend,
 SELECT symbol, date, close, dividend, close / NULLIF(prev, 0) - 1 AS price_rtn,
   (close + dividend) / NULLIF(prev, 0) - 1 AS total_rtn FROM j
 """
+
+EWMA_VOLATILITY_SQL = f"""
+WITH RECURSIVE r AS (
+  SELECT symbol, date, r, row_number() OVER (PARTITION BY symbol ORDER BY date) AS k
+  FROM ({DAILY_LOG_RETURNS_SQL}) WHERE r IS NOT NULL),
+v AS (
+  SELECT symbol, date, r, k, r * r AS var FROM r WHERE k = 1
+  UNION ALL
+  SELECT r.symbol, r.date, r.r, r.k, 0.94 * v.var + 0.06 * r.r * r.r
+  FROM v JOIN r ON r.symbol = v.symbol AND r.k = v.k + 1)
+SELECT symbol, date, r, sqrt(var) AS sigma FROM v
+"""
