@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.contamination import mark_contamination
 from tidemark.llm.line_dedup import drop_repeated_lines
 from tidemark.llm.mixture import mix_sources
+from tidemark.llm.near_duplicates import near_duplicates
 from tidemark.llm.quality import fit_quality, score_quality
+from tidemark.llm.rules import quality_rules
 from tidemark.llm.storage import table
 from tidemark.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -53,3 +56,22 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity score of every document, learned from ``labels.toxic``."""
     model = fit_toxicity(_learnable(spark, sf_dir, "toxic"))
     return _predictions(score_toxicity(table(spark, sf_dir, "documents").select("doc_id", "text"), model), 0.5)
+
+
+def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words of every document that stand in passages of the benchmark, and the items they come from."""
+    docs = mark_contamination(table(spark, sf_dir, "documents").select("doc_id", "text"), table(spark, sf_dir, "benchmark"))
+    items = F.sha2("item_ids", 256).alias("items_sha256")
+    return docs.select("doc_id", "n_words", "n_hit", "n_items", items, "contaminated")
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group of near-duplicates that every document belongs to."""
+    return near_duplicates(table(spark, sf_dir, "documents"))
+
+
+def rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Counts behind the quality rules, and whether they keep a document."""
+    docs = quality_rules(table(spark, sf_dir, "documents").select("doc_id", "text", "lang"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return docs.select("doc_id", *counts, "base_failed", "kept")
