@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
@@ -75,11 +75,14 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The smallest shingles of each set: so many that similar sets have one of them in common."""
+    """The first shingles of each set in the order of their hashes.
+
+    These are so many that similar sets have over a sixteenth of the smaller set in common there.
+    """
     for batch in batches:
         for run in texts(batch["text"]):
             docs, hashes, starts, sizes, nodes = _per_document(run)
-            length = sizes - -(-sizes * PERCENT // 100) + 1
+            length = sizes - -(-sizes * PERCENT // 100) + 1 + sizes // 16
             first = np.arange(len(docs)) - starts[docs] < length[docs]
             columns = [pa.array(hashes[first].view(np.int64)), pa.array(nodes[docs[first]].view(np.int64))]
             yield pa.RecordBatch.from_arrays(columns, ["shingle", "node"])
@@ -97,16 +100,21 @@ def _fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(columns, ["node", "fragment", "shingles"])
 
 
-def _could_match(a: str, b: str) -> Column:
-    """False for pairs that sizes or sketches rule out.
+def _difference() -> Column:
+    """Number of bits in which the sketches of ``x`` and ``y`` differ.
 
-    A bit of the sketch tells whether an odd number of shingles fall on it, so sketches differ in no
-    more bits than the sets do in shingles.
+    A bit tells whether an odd number of shingles fall on it, so this is at most the number of
+    shingles that only one of the sets has.
     """
-    x, y = (lambda c: F.col(f"{a}.{c}")), (lambda c: F.col(f"{b}.{c}"))
-    differ = sum((F.bit_count(x(s).bitwiseXOR(y(s))) for s in SKETCH[1:]), F.bit_count(x(SKETCH[0]).bitwiseXOR(y(SKETCH[0]))))
-    alike = (F.least(x("size"), y("size")) * 100 >= F.greatest(x("size"), y("size")) * PERCENT)
-    return alike & (differ * (100 + PERCENT) <= (x("size") + y("size")) * (100 - PERCENT))
+    bits = [F.bit_count(F.col(f"x.{s}").bitwiseXOR(F.col(f"y.{s}"))) for s in SKETCH]
+    return sum(bits[1:], bits[0])
+
+
+def _could_match() -> Column:
+    """False for pairs ``x``, ``y`` that sizes or sketches rule out."""
+    x, y = F.col("x.size"), F.col("y.size")
+    alike = F.least(x, y) * 100 >= F.greatest(x, y) * PERCENT
+    return alike & (_difference() * (100 + PERCENT) <= (x + y) * (100 - PERCENT))
 
 
 def _links(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -135,8 +143,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     1. Documents with equal sets are one node.
     2. All sets are cut in one order of shingles, by hash. Similar sets share a shingle of their
-       first fragment, about a fifth of the set. Such a shared shingle links its nodes to one of
-       them only, so that large groups of copies fall into place without a pair for every two.
+       first fragment, about a quarter of the set. Such a shared shingle suggests one of its nodes to
+       the others, and each is compared with the closest one suggested. So large groups of copies
+       fall into place without a pair for every two.
     3. Nodes that share a shingle but are still in different components are compared with each
        other, if sizes and sketches allow a match.
     4. A pair's overlap is the sum of its overlaps in each fragment.
@@ -151,19 +160,20 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     nodes = saved(sets.drop("doc_id").distinct())
 
     first = docs.mapInArrow(_prefixes, "shingle long, node long")
-    shared = first.groupBy("shingle").agg(F.min("node").alias("hub"), F.max("node").alias("other")).where("hub < other")
-    posts = saved(first.join(shared.select("shingle", "hub"), "shingle").distinct())
+    shared = first.groupBy("shingle").agg(F.min("node").alias("hub"), F.max("node").alias("other"), F.count("*").alias("count")).where("hub < other")
+    posts = saved(_without_commonest(first.join(shared.select("shingle", "hub", "count"), "shingle").distinct(), nodes))
 
     stars = posts.where("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
     around = stars.join(nodes.alias("x"), F.col("a") == F.col("x.node")).join(nodes.alias("y"), F.col("b") == F.col("y.node"))
-    links = saved(_links(docs, sets, saved(_plausible(around))))
+    closest = saved(_plausible(around).groupBy("b").agg(F.min_by(F.struct("a", "size_a", "size_b"), "difference").alias("hub")).select("hub.*", "b"))
+    links = saved(_links(docs, sets, closest))
     groups = connected_components(links)
 
     placed = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     split = posts.select("shingle", "node").join(saved(placed), "node")
     mixed = split.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     open_posts = saved(split.join(mixed.select("shingle"), "shingle"))
-    apart = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") < F.col("y.component")) & _could_match("x", "y")
+    apart = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") < F.col("y.component")) & _could_match()
     rest = _plausible(open_posts.alias("x").join(open_posts.alias("y"), apart)).distinct()
     groups = connected_components(links.union(_links(docs, sets, saved(rest))))
 
@@ -174,7 +184,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     return found.union(alone)
 
 
+def _without_commonest(posts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Drop the most frequent fortieth of a set's shingles from its first ones.
+
+    Two similar sets drop fewer than they have in common there, so they still meet. Dissimilar
+    documents that share a widespread passage mostly don't.
+    """
+    rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "shingle"))
+    return posts.withColumn("rank", rank).join(nodes.select("node", "size"), "node").where(F.col("rank") > F.floor(F.col("size") / 40)).select("shingle", "node", "hub")
+
+
 def _plausible(pairs: DataFrame) -> DataFrame:
-    return pairs.where(_could_match("x", "y")).select(
-        F.col("x.node").alias("a"), F.col("y.node").alias("b"), F.col("x.size").alias("size_a"), F.col("y.size").alias("size_b")
+    return pairs.where(_could_match()).select(
+        F.col("x.node").alias("a"), F.col("y.node").alias("b"), F.col("x.size").alias("size_a"), F.col("y.size").alias("size_b"), _difference().alias("difference")
     )
