@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.byte_repeats import remove_repeated_bytes
 from tidemark.llm.contamination import mark_contamination
 from tidemark.llm.line_dedup import drop_repeated_lines
 from tidemark.llm.mixture import mix_sources
 from tidemark.llm.near_duplicates import near_duplicates
+from tidemark.llm.phrase_repeats import remove_repeated_phrases
 from tidemark.llm.quality import fit_quality, score_quality
 from tidemark.llm.rules import quality_rules
 from tidemark.llm.storage import table
@@ -75,3 +77,15 @@ def rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = quality_rules(table(spark, sf_dir, "documents").select("doc_id", "text", "lang"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return docs.select("doc_id", *counts, "base_failed", "kept")
+
+
+def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bytes cut from every document because they stand in long strings that occur again."""
+    docs = remove_repeated_bytes(table(spark, sf_dir, "documents").select("doc_id", "text"))
+    return docs.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words cut from every document because an earlier document has the same passage."""
+    docs = remove_repeated_phrases(table(spark, sf_dir, "documents").select("doc_id", "text"))
+    return docs.select("doc_id", "n_words", "n_removed", _fingerprint("text").alias("kept_sha256"))
