@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from tidemark.llm.contamination import mark_contamination
 from tidemark.llm.line_dedup import drop_repeated_lines
 from tidemark.llm.mixture import mix_sources
 from tidemark.llm.near_duplicates import near_duplicates
+from tidemark.llm.personal_data import find_personal_data
 from tidemark.llm.phrase_repeats import remove_repeated_phrases
 from tidemark.llm.quality import fit_quality, score_quality
 from tidemark.llm.rules import quality_rules
@@ -48,10 +50,15 @@ def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs.select("doc_id", "size", "source_size", "target", "taken")
 
 
+def quality_model(spark: SparkSession, sf_dir: str) -> np.ndarray:
+    """Weights learned from ``labels.quality``."""
+    return fit_quality(_learnable(spark, sf_dir, "quality"))
+
+
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality score of every document, learned from ``labels.quality``."""
-    weights = fit_quality(_learnable(spark, sf_dir, "quality"))
-    return _predictions(score_quality(table(spark, sf_dir, "documents").select("doc_id", "text"), weights), 0.3)
+    docs = table(spark, sf_dir, "documents").select("doc_id", "text")
+    return _predictions(score_quality(docs, quality_model(spark, sf_dir)), 0.3)
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -89,3 +96,10 @@ def repeated_phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Words cut from every document because an earlier document has the same passage."""
     docs = remove_repeated_phrases(table(spark, sf_dir, "documents").select("doc_id", "text"))
     return docs.select("doc_id", "n_words", "n_removed", _fingerprint("text").alias("kept_sha256"))
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal data in every document."""
+    docs = find_personal_data(table(spark, sf_dir, "documents").select("doc_id", "text"))
+    counts = ["n_email", "n_ip", "n_card", "n_phone"]
+    return docs.select("doc_id", *counts, F.sha2("base", 256).alias("base_sha256"), "spans")
