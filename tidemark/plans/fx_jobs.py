@@ -90,7 +90,7 @@ def _listing_currency(spark: SparkSession, root: str) -> DataFrame:
 def convert_currency(spark: SparkSession, root: str, base: str = "USD", quote: str = "EUR") -> DataFrame:
     """Open, high and low of ``base``-listed equities converted at the same day's rate."""
     usd = _listing_currency(spark, root).filter(F.col("currency") == base).select("symbol")
-    q = quotes(spark, root).join(F.broadcast(usd), "symbol", "left_semi").select("symbol", "date", "open", "high", "low")
+    q = quotes(spark, root).join(usd, "symbol", "left_semi").select("symbol", "date", "open", "high", "low")
     rate = pair_rates(spark, root, base, quote)
     converted = convert_prices(q, rate, ["open", "high", "low"], "_eur", rate_column="usd_eur")
     return converted.select("symbol", "date", "open", "high", "low", "usd_eur", "open_eur", "high_eur", "low_eur")
@@ -103,7 +103,7 @@ def convert_by_listing_currency(spark: SparkSession, root: str, target: str = "E
     divided by the rate; ``target`` itself has rate 1. No carrying forward.
     """
     inst = _listing_currency(spark, root).filter(F.col("asset_class") == "equity").select("symbol", "currency")
-    q = quotes(spark, root).join(F.broadcast(inst), "symbol")
+    q = quotes(spark, root).join(inst, "symbol")
     legs = rates(spark, root).filter(F.col("base") == target).select(F.col("quote").alias("currency"), "date", F.col("rate").alias("_r"))
     j = q.join(legs, ["currency", "date"], "left")
     eur_rate = F.when(F.col("currency") == target, F.lit(1.0)).otherwise(F.col("_r"))

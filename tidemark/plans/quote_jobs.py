@@ -239,7 +239,7 @@ def quote_gaps(spark: SparkSession, root: str) -> DataFrame:
     have = raw.distinct()
     market_days = raw.select("date").distinct()
     span = raw.groupBy("symbol").agg(F.min("date").alias("_first"), F.max("date").alias("_last"))
-    inside = span.select(
+    inside = span.where(F.datediff("_last", "_first") > 1).select(
         "symbol", F.explode(F.sequence(F.date_add("_first", 1), F.date_sub("_last", 1))).alias("date")
     ).filter(F.col("date").isNotNull())
     return inside.join(market_days, "date", "left_semi").join(have, ["symbol", "date"], "left_anti").select("symbol", "date")

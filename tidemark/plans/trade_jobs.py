@@ -33,7 +33,7 @@ BAR_OUTPUT = ["open", "high", "low", "close", "vwap", "vol", "cnt"]
 
 
 def _ticks(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "trade_ticks", spread=True)
+    return read_table(spark, root, "trade_ticks")
 
 
 def land_trades(spark: SparkSession, root: str, target: str) -> dict[str, str]:
@@ -114,7 +114,7 @@ def vwap(spark: SparkSession, root: str) -> DataFrame:
     """Daily quantity-weighted average price and traded quantity per pair."""
     trades = clean_trades(_ticks(spark, root))
     agg = trades.groupBy("symbol", utc_date("time").alias("day")).agg(
-        F.sum(F.col("price") * F.col("qty")).alias("_pq"),
+        bars.traded_value().alias("_pq"),
         F.sum("qty").cast(TOTAL_TYPE).alias("qty_total"),
     )
     return agg.select(
@@ -189,7 +189,7 @@ def rolling_vwap(spark: SparkSession, root: str, width_minutes: int = 5) -> Data
     """
     trades = with_block(clean_trades(_ticks(spark, root)), MINUTE_MS)
     minutes = trades.groupBy("symbol", "block").agg(
-        F.sum(F.col("price") * F.col("qty")).alias("_pq"),
+        bars.traded_value().alias("_pq"),
         F.sum("qty").alias("_q"),
         F.count(F.lit(1)).alias("_n"),
     )

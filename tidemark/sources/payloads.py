@@ -16,7 +16,7 @@ from tidemark.operators.latest import latest_per_key
 
 # One CSV field: a double-quoted field (a doubled quote is a literal quote) or unquoted text
 # without commas or quotes.
-CSV_FIELD = r'("([^"]|"")*"|[^,"]*)'
+CSV_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,"]*)'
 
 
 def _col(c: Column | str) -> Column:
@@ -24,15 +24,9 @@ def _col(c: Column | str) -> Column:
 
 
 def is_complete_json(body: Column | str) -> Column:
-    """True when the body is one complete JSON value.
-
-    The strict parse rejects cut-off text; the bracket check rejects text after a complete
-    object or array, which the parser would otherwise ignore.
-    """
-    t = trimmed(body)
-    first, last = F.substring(t, 1, 1), F.substring(t, -1, 1)
-    brackets = F.when(first == "{", last == "}").when(first == "[", last == "]").otherwise(F.lit(True))
-    return F.coalesce(F.try_parse_json(_col(body)).isNotNull() & brackets, F.lit(False))
+    """True when the body is one complete JSON value, and nothing else."""
+    listed = F.concat(F.lit("["), _col(body), F.lit("]"))
+    return F.coalesce(F.json_array_length(listed) == 1, F.lit(False))
 
 
 def is_json_object(body: Column | str) -> Column:
@@ -58,7 +52,7 @@ def is_valid_csv(body: Column | str, n_fields: int) -> Column:
 
 def csv_fields(line: Column) -> Column:
     """The unquoted field texts of one valid CSV line, untrimmed."""
-    raw = F.regexp_extract_all(line, F.lit(f"(?:^|,){CSV_FIELD}"), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",{CSV_FIELD}"), 1)
     def unquote(f: Column) -> Column:
         inner = f.substr(F.lit(2), F.length(f) - 2)
         return F.when(f.startswith('"'), F.regexp_replace(inner, '""', '"')).otherwise(f)

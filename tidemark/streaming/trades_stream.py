@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.scalar import epoch_ms_to_ts, order_key, utc_date
+from tidemark.operators.bars import traded_value
 from tidemark.operators.trades import TOTAL_TYPE, collapse_copies, typed_ticks
 from tidemark.sources.tables import TRADE_TICKS
 
@@ -165,7 +166,7 @@ def bar_aggregates() -> list:
         F.max("price").alias("high"),
         F.min("price").alias("low"),
         F.max_by("price", ordk).alias("close"),
-        F.sum(F.col("price") * F.col("qty")).alias("_pq"),
+        traded_value().alias("_pq"),
         F.sum("qty").cast(TOTAL_TYPE).alias("vol"),
         F.count(F.lit(1)).alias("cnt"),
     ]
