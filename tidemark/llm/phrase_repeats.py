@@ -1,81 +1,134 @@
-"""Remove passages that an earlier document has too, found by Aho-Corasick automata."""
+"""Remove passages that an earlier document has too, found by Aho-Corasick automata.
+
+A phrase is 13 consecutive words. Its seed is the smallest hash of the 5-word grams inside it, so equal
+phrases have equal seeds wherever they stand, and neighbouring phrases mostly share one.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.repeats import repeated_spans, runs, spans_of
+from tidemark.llm.storage import saved
 from tidemark.llm.tokens import Words, grams, texts, window_minima, words
 
 WORD = r"[^\x20\x09-\x0D]+"
 PHRASE = 13
 GRAM = 5
-
-
-def _words(text: bytes) -> Words:
-    import pyarrow as pa
-
-    return next((words(run) for run in texts(pa.array([text.decode()]))))
-
-
-def _minima(found: Words) -> np.ndarray:
-    """Smallest 5-word hash of every phrase."""
-    return window_minima(grams(found.hashes, GRAM), PHRASE - GRAM + 1) if len(found.hashes) >= PHRASE else np.zeros(0, np.uint64)
-
-
-def _seeds(text: bytes) -> np.ndarray:
-    return np.unique(_minima(_words(text)))
-
-
-def _pieces(text: bytes, known: np.ndarray) -> list[tuple[int, int, bytes]]:
-    found = _words(text)
-    return [(seed, first, text[found.starts[first] : found.ends[last + PHRASE - 1]]) for seed, first, last in runs(_minima(found), known)]
-
-
-def _compare(pieces: pd.DataFrame) -> pd.DataFrame:
-    """Find in every piece the phrases that a document with a smaller id has."""
-    distinct, which = np.unique(pieces["piece"].to_numpy(), return_inverse=True)
-    first = np.full(len(distinct), np.iinfo(np.int64).max)
-    np.minimum.at(first, which, pieces["doc_id"].to_numpy())
-    last = np.full(len(distinct), np.iinfo(np.int64).min)
-    np.maximum.at(last, which, pieces["doc_id"].to_numpy())
-    sequences = [(_words(piece).hashes >> np.uint64(32)).tolist() for piece in distinct]
-    automaton = _confirmed(sequences, first, last)
-    if not len(automaton):
-        return pd.DataFrame({"of": [], "start": [], "end": []}, dtype="int64")
-    automaton.make_automaton()
-    earliest = []
-    for sequence in sequences:
-        seen = np.full(len(sequence) - PHRASE + 1, np.iinfo(np.int64).max)
-        for end, doc_id in automaton.iter(tuple(sequence)):
-            seen[end - PHRASE + 1] = doc_id
-        earliest.append(seen)
-    out = []
-    for of, doc_id, start, at in zip(pieces["of"], pieces["doc_id"], pieces["start"], which):
-        begins, ends = spans_of(earliest[at] < doc_id, PHRASE)
-        out += [(of, start + a, start + b) for a, b in zip(begins.tolist(), ends.tolist())]
-    return pd.DataFrame(out, columns=["of", "start", "end"])
-
-
-def _confirmed(sequences: list[list[int]], first: np.ndarray, last: np.ndarray) -> ahocorasick.Automaton:
-    """An automaton of the phrases that two documents have, each with the smallest id that has it."""
-    counts = np.array([len(s) - PHRASE + 1 for s in sequences])
-    owner = np.repeat(np.arange(len(sequences)), counts)
-    place = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-    hashes = np.concatenate([grams(np.array(s, np.uint64), PHRASE) for s in sequences])
+# One automaton covers about so many pieces of text.
+PIECES_PER_SHARD = 20_000
+# Stands between pieces; words are 32-bit hashes from 1.
+GAP = 0
+NEVER = np.iinfo(np.int64).max
+
+
+def _stretches(found: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Seed, first and last phrase (as word numbers) of every run of phrases with one seed."""
+    if len(found.hashes) < PHRASE:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    at = np.flatnonzero(found.docs[: 1 - PHRASE] == found.docs[PHRASE - 1 :])
+    seeds = window_minima(grams(found.hashes, GRAM), PHRASE - GRAM + 1)[at]
+    new = np.ones(len(at), bool)
+    new[1:] = (seeds[1:] != seeds[:-1]) | (at[1:] != at[:-1] + 1)
+    first = np.flatnonzero(new)
+    return seeds[first], at[first], at[np.append(first[1:], len(at))[: len(first)] - 1]
+
+
+def _plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The seeds of every document."""
+    for batch in batches:
+        for run in texts(batch["text"]):
+            found = words(run)
+            seeds, first, _ = _stretches(found)
+            rows = pa.array(found.docs[first] + run.first)
+            yield pa.RecordBatch.from_arrays([batch["of"].take(rows), batch["doc_id"].take(rows), pa.array(seeds.view(np.int64))], ["of", "doc_id", "seed"])
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The stretches of text whose seed another document has, as word hashes."""
+    for batch in batches:
+        known = np.unique(batch["seeds"].flatten().to_numpy(zero_copy_only=False)).view(np.uint64)
+        for run in texts(batch["text"]):
+            found = words(run)
+            seeds, first, last = _stretches(found)
+            wanted = np.isin(seeds, known)
+            seeds, first, sizes = seeds[wanted], first[wanted], (last - first)[wanted] + PHRASE
+            ends = np.cumsum(sizes)
+            places = np.arange(sizes.sum()) + np.repeat(first - ends + sizes, sizes)
+            letters = np.maximum(found.hashes >> np.uint64(32), np.uint64(GAP + 1)).astype(np.uint32)[places]
+            offsets = np.append(0, ends * letters.itemsize).astype(np.int32)
+            pieces = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(letters)])
+            docs = found.docs[first]
+            rows = pa.array(docs + run.first)
+            start = first - np.searchsorted(found.docs, docs)
+            columns = [pa.array(seeds.view(np.int64)), batch["of"].take(rows), batch["doc_id"].take(rows), pa.array(start), pieces]
+            yield pa.RecordBatch.from_arrays(columns, ["seed", "of", "doc_id", "start", "piece"])
+
+
+def _earliest(pieces: pd.DataFrame) -> pd.DataFrame:
+    """Where distinct pieces have phrases of several documents, and the smallest id that has them.
+
+    ``pieces`` has ``id``, ``piece``, and the smallest and largest id of its documents, ``low`` and
+    ``high``. Phrases that recur are compiled into an automaton, which then reads all pieces.
+    """
+    sizes = pieces["piece"].str.len().to_numpy() // 4 + 1
+    owner = np.repeat(np.arange(len(pieces)), sizes)
+    text = np.full(len(owner), GAP, np.int64)
+    ends = np.cumsum(sizes)
+    inside = np.ones(len(text), bool)
+    inside[ends - 1] = False
+    text[inside] = np.frombuffer(b"".join(pieces["piece"]), np.uint32)
+    sequence = tuple(text.tolist())
+
+    at = np.flatnonzero(owner[:-PHRASE] == owner[PHRASE:])
+    hashes = grams(text.view(np.uint64), PHRASE)[at]
     order = np.argsort(hashes, kind="stable")
-    begins = np.flatnonzero(np.append(True, hashes[order][1:] != hashes[order][:-1]))
-    low, high = np.minimum.reduceat(first[owner[order]], begins), np.maximum.reduceat(last[owner[order]], begins)
+    at, hashes = at[order], hashes[order]
+    groups = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
+    low = np.minimum.reduceat(pieces["low"].to_numpy()[owner[at]], groups)
+    high = np.maximum.reduceat(pieces["high"].to_numpy()[owner[at]], groups)
     automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
-    again = low < high
-    for at, doc_id in zip(order[begins[again]].tolist(), low[again].tolist()):
-        begin = place[at]
-        automaton.add_word(tuple(sequences[owner[at]][begin : begin + PHRASE]), doc_id)
-    return automaton
+    for begin, doc_id in zip(at[groups[low < high]].tolist(), low[low < high].tolist()):
+        automaton.add_word(sequence[begin : begin + PHRASE], doc_id)
+
+    earliest = np.full(len(text), NEVER)
+    if len(automaton):
+        automaton.make_automaton()
+        hits = np.array(list(automaton.iter(sequence)), np.int64).reshape(-1, 2)
+        earliest[hits[:, 0] - PHRASE + 1] = hits[:, 1]
+    # A gap never starts a phrase, so runs of equal values end with their piece.
+    first = np.flatnonzero(np.append(True, earliest[1:] != earliest[:-1]))
+    last = np.append(first[1:], len(earliest)) - 1
+    first, last = first[earliest[first] < NEVER], last[earliest[first] < NEVER]
+    begin = (ends - sizes)[owner[first]]
+    return pd.DataFrame({"id": pieces["id"].to_numpy()[owner[first]], "from": first - begin, "to": last - begin + PHRASE, "earliest": earliest[first]})
+
+
+def _repeats(rows: DataFrame) -> DataFrame:
+    """``of`` and ``spans`` (sorted structs of ``start`` and ``end``, in words) of repeated phrases.
+
+    Seeds are counted first, and only stretches of text with a recurring seed go on. Equal
+    stretches are merged before they are shuffled, so a passage that very many documents share is
+    one row for its automaton. What the automaton finds is joined to all its occurrences.
+    """
+    planted = rows.select("of", "doc_id", "text").mapInArrow(_plant, "of long, doc_id long, seed long")
+    common = saved(planted.groupBy("seed").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("seed"))
+    marked = saved(planted.join(common, "seed").groupBy("of").agg(F.collect_set("seed").alias("seeds")))
+    shards = 1 + (marked.agg(F.sum(F.size("seeds"))).first()[0] or 0) // PIECES_PER_SHARD
+
+    found = rows.join(marked, "of").select("of", "doc_id", "text", "seeds").mapInArrow(_pieces, "seed long, of long, doc_id long, start long, piece binary")
+    found = found.select(F.pmod("seed", F.lit(shards)).alias("shard"), "of", "doc_id", "start", "piece", F.xxhash64("piece").alias("id"))
+    distinct = found.groupBy("shard", "piece").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).withColumn("id", F.xxhash64("piece"))
+    earliest = distinct.groupBy("shard").applyInPandas(_earliest, "id long, from long, to long, earliest long")
+    spans = found.select("id", "of", "doc_id", "start").join(earliest, "id").where("earliest < doc_id")
+    span = F.struct((F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to")).alias("end"))
+    return spans.groupBy("of").agg(F.array_sort(F.collect_set(span)).alias("spans"))
 
 
 def remove_repeated_phrases(docs: DataFrame) -> DataFrame:
@@ -87,10 +140,10 @@ def remove_repeated_phrases(docs: DataFrame) -> DataFrame:
     A null text has no words and becomes empty. Rows with equal ids don't remove each other's
     phrases, and rows with a null id count as the last ones.
     """
-    key = F.xxhash64("doc_id", "text")
-    order = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc_id")
-    spans = repeated_spans(docs.select(key.alias("of"), order, "text"), _seeds, _pieces, F.col("low") < F.col("high"), _compare)
-    rows = docs.select(F.struct("*").alias("row"), key.alias("of")).join(spans, "of", "left")
+    key = F.xxhash64("doc_id", "text").alias("of")
+    order = F.coalesce(F.col("doc_id").cast("long"), F.lit(int(NEVER))).alias("doc_id")
+    spans = _repeats(docs.select(key, order, "text"))
+    rows = docs.select(F.struct("*").alias("row"), key).join(spans, "of", "left")
     found = F.regexp_extract_all(F.coalesce("row.text", F.lit("")), F.lit(WORD), F.lit(0))
     rows = rows.select("row", "spans", found.alias("found"))
     rows = rows.select("row", F.size("found").alias("n"), F.when(F.col("spans").isNotNull(), _cut(F.col("spans"), F.col("found"))).otherwise(F.col("found")).alias("kept"))
