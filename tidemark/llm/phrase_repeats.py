@@ -23,7 +23,11 @@ PHRASE = 13
 GRAM = 5
 # One automaton covers about so many pieces of text.
 PIECES_PER_SHARD = 20_000
-# Stands between pieces; words are 32-bit hashes from 1.
+# The automata's letters are 32-bit hashes, from 1, of ten consecutive words each. So a phrase is four
+# letters, which take 128 bits together.
+LETTER = 10
+LETTERS = PHRASE - LETTER + 1
+# Stands between pieces.
 GAP = 0
 NEVER = np.iinfo(np.int64).max
 
@@ -51,17 +55,17 @@ def _plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The stretches of text whose seed another document has, as word hashes."""
+    """The stretches of text whose seed another document has, as letters."""
     for batch in batches:
         known = np.unique(batch["seeds"].flatten().to_numpy(zero_copy_only=False)).view(np.uint64)
         for run in texts(batch["text"]):
             found = words(run)
             seeds, first, last = _stretches(found)
             wanted = np.isin(seeds, known)
-            seeds, first, sizes = seeds[wanted], first[wanted], (last - first)[wanted] + PHRASE
+            seeds, first, sizes = seeds[wanted], first[wanted], (last - first)[wanted] + LETTERS
             ends = np.cumsum(sizes)
             places = np.arange(sizes.sum()) + np.repeat(first - ends + sizes, sizes)
-            letters = np.maximum(found.hashes >> np.uint64(32), np.uint64(GAP + 1)).astype(np.uint32)[places]
+            letters = np.maximum(grams(found.hashes, LETTER) >> np.uint64(32), np.uint64(GAP + 1)).astype(np.uint32)[places]
             offsets = np.append(0, ends * letters.itemsize).astype(np.int32)
             pieces = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(letters)])
             docs = found.docs[first]
@@ -86,8 +90,8 @@ def _earliest(pieces: pd.DataFrame) -> pd.DataFrame:
     text[inside] = np.frombuffer(b"".join(pieces["piece"]), np.uint32)
     sequence = tuple(text.tolist())
 
-    at = np.flatnonzero(owner[:-PHRASE] == owner[PHRASE:])
-    hashes = grams(text.view(np.uint64), PHRASE)[at]
+    at = np.flatnonzero(owner[:-LETTERS] == owner[LETTERS:])
+    hashes = grams(text.view(np.uint64), LETTERS)[at]
     order = np.argsort(hashes, kind="stable")
     at, hashes = at[order], hashes[order]
     groups = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
@@ -95,13 +99,13 @@ def _earliest(pieces: pd.DataFrame) -> pd.DataFrame:
     high = np.maximum.reduceat(pieces["high"].to_numpy()[owner[at]], groups)
     automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
     for begin, doc_id in zip(at[groups[low < high]].tolist(), low[low < high].tolist()):
-        automaton.add_word(sequence[begin : begin + PHRASE], doc_id)
+        automaton.add_word(sequence[begin : begin + LETTERS], doc_id)
 
     earliest = np.full(len(text), NEVER)
     if len(automaton):
         automaton.make_automaton()
         hits = np.array(list(automaton.iter(sequence)), np.int64).reshape(-1, 2)
-        earliest[hits[:, 0] - PHRASE + 1] = hits[:, 1]
+        earliest[hits[:, 0] - LETTERS + 1] = hits[:, 1]
     # A gap never starts a phrase, so runs of equal values end with their piece.
     first = np.flatnonzero(np.append(True, earliest[1:] != earliest[:-1]))
     last = np.append(first[1:], len(earliest)) - 1
@@ -110,19 +114,20 @@ def _earliest(pieces: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"id": pieces["id"].to_numpy()[owner[first]], "from": first - begin, "to": last - begin + PHRASE, "earliest": earliest[first]})
 
 
-def _repeats(rows: DataFrame) -> DataFrame:
+def _repeats(keyed: DataFrame, doc_id: str, text: str) -> DataFrame:
     """``of`` and ``spans`` (sorted structs of ``start`` and ``end``, in words) of repeated phrases.
 
     Seeds are counted first, and only stretches of text with a recurring seed go on. Equal
     stretches are merged before they are shuffled, so a passage that very many documents share is
     one row for its automaton. What the automaton finds is joined to all its occurrences.
     """
-    planted = rows.select("of", "doc_id", "text").mapInArrow(_plant, "of long, doc_id long, seed long")
+    order = F.coalesce(F.col(doc_id).cast("long"), F.lit(int(NEVER))).alias("doc_id")
+    planted = keyed.select("of", order, F.col(text).alias("text")).mapInArrow(_plant, "of long, doc_id long, seed long")
     common = saved(planted.groupBy("seed").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("seed"))
     marked = saved(planted.join(common, "seed").groupBy("of").agg(F.collect_set("seed").alias("seeds")))
     shards = 1 + (marked.agg(F.sum(F.size("seeds"))).first()[0] or 0) // PIECES_PER_SHARD
 
-    found = rows.join(marked, "of").select("of", "doc_id", "text", "seeds").mapInArrow(_pieces, "seed long, of long, doc_id long, start long, piece binary")
+    found = keyed.join(marked, "of").select("of", order, F.col(text).alias("text"), "seeds").mapInArrow(_pieces, "seed long, of long, doc_id long, start long, piece binary")
     found = found.select(F.pmod("seed", F.lit(shards)).alias("shard"), "of", "doc_id", "start", "piece", F.xxhash64("piece").alias("id"))
     distinct = found.groupBy("shard", "piece").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).withColumn("id", F.xxhash64("piece"))
     earliest = distinct.groupBy("shard").applyInPandas(_earliest, "id long, from long, to long, earliest long")
@@ -140,16 +145,17 @@ def remove_repeated_phrases(docs: DataFrame) -> DataFrame:
     A null text has no words and becomes empty. Rows with equal ids don't remove each other's
     phrases, and rows with a null id count as the last ones.
     """
-    key = F.xxhash64("doc_id", "text").alias("of")
-    order = F.coalesce(F.col("doc_id").cast("long"), F.lit(int(NEVER))).alias("doc_id")
-    spans = _repeats(docs.select(key, order, "text"))
-    rows = docs.select(F.struct("*").alias("row"), key).join(spans, "of", "left")
-    found = F.regexp_extract_all(F.coalesce("row.text", F.lit("")), F.lit(WORD), F.lit(0))
-    rows = rows.select("row", "spans", found.alias("found"))
-    rows = rows.select("row", F.size("found").alias("n"), F.when(F.col("spans").isNotNull(), _cut(F.col("spans"), F.col("found"))).otherwise(F.col("found")).alias("kept"))
+    # Numbered names can't clash. If there are no other columns, both joins read one shuffle of the texts.
+    names = {c: f"c{i}" for i, c in enumerate(docs.columns)}
+    keyed = docs.select(F.xxhash64("doc_id", "text").alias("of"), *[F.col(c).alias(n) for c, n in names.items()])
+    rows = keyed.join(_repeats(keyed, names["doc_id"], names["text"]), "of", "left")
+    found = F.regexp_extract_all(F.coalesce(names["text"], F.lit("")), F.lit(WORD), F.lit(0))
+    rows = rows.select(*names.values(), "spans", found.alias("found"))
+    kept = F.when(F.col("spans").isNotNull(), _cut(F.col("spans"), F.col("found"))).otherwise(F.col("found"))
+    rows = rows.select(*names.values(), F.size("found").alias("n"), kept.alias("kept"))
     new = {"n_words": F.col("n").cast("long"), "n_removed": (F.col("n") - F.size("kept")).cast("long")}
     text = F.array_join("kept", " ")
-    return rows.select(*[(text if c == "text" else F.col("row").getField(c)).alias(c) for c in docs.columns if c not in new], *[v.alias(k) for k, v in new.items()])
+    return rows.select(*[(text if c == "text" else F.col(n)).alias(c) for c, n in names.items() if c not in new], *[v.alias(k) for k, v in new.items()])
 
 
 def _cut(spans: Column, found: Column) -> Column:
