@@ -14,9 +14,8 @@ def ewma_variance(df: DataFrame, by: list[str], order: list[str], value: str, ou
     Rows with a null ``value`` are skipped (and dropped). The recursion is evaluated in closed
     form, ``v_k = sum_j w_j decay^(k-j) r_j^2``, with window sums instead of a sequential loop.
     To keep ``decay^-j`` inside double range, positions are cut into blocks of ``B`` returns
-    (``decay^B ~ e^-300``); each block adds the previous block's final value, scaled by
-    ``decay^(offset+1)``. Older blocks are weighted by less than ``e^-300`` and are left out,
-    which is far below double precision.
+    (``decay^B ~ e^-300``); each row adds the final values of all earlier blocks, scaled by the
+    distance to them.
     """
     if not 0 < decay < 1:
         raise ValueError("decay must lie in (0, 1)")
@@ -29,7 +28,8 @@ def ewma_variance(df: DataFrame, by: list[str], order: list[str], value: str, ou
     term = weight * F.col(value) * F.col(value) * F.exp(-F.col("_o") * F.lit(ln_a))
     wb = Window.partitionBy(*by, "_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     x = x.withColumn("_local", F.exp(F.col("_o") * F.lit(ln_a)) * F.sum(term).over(wb))
-    ends = x.groupBy(*by, "_b").agg(F.max_by("_local", "_k").alias("_carry")).withColumn("_b", F.col("_b") + 1)
-    joined = x.join(ends, [*by, "_b"], "left")
-    v = F.col("_local") + F.exp((F.col("_o") + 1) * F.lit(ln_a)) * F.coalesce(F.col("_carry"), F.lit(0.0))
-    return joined.withColumn(out, v).drop("_k", "_b", "_o", "_local", "_carry")
+    earlier = Window.partitionBy(*by).orderBy("_k").rowsBetween(Window.unboundedPreceding, -1)
+    x = x.withColumn("_ends", F.collect_list(F.when(F.col("_o") == block - 1, F.col("_local"))).over(earlier))
+    carry = F.aggregate("_ends", F.lit(0.0), lambda total, end: total * F.lit(decay**block) + end)
+    v = F.col("_local") + F.exp((F.col("_o") + 1) * F.lit(ln_a)) * carry
+    return x.withColumn(out, v).drop("_k", "_b", "_o", "_local", "_ends")

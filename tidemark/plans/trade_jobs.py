@@ -242,21 +242,19 @@ def trade_size_quantiles(spark: SparkSession, root: str, accuracy: int = 1000) -
     """Approximate median, 90th and 99th percentile of trade value per pair and day.
 
     ``percentile_approx`` keeps a bounded sketch per group and merges partial sketches, so a
-    hot pair-day never collects its trades in one place; the rank error is at most n/accuracy.
+    hot pair-day never collects its trades in one place; the rank error is at most n/accuracy. The
+    sketch works in doubles, so its values are looked up among the trades to return exact decimals.
     """
-    trades = clean_trades(_ticks(spark, root))
-    agg = trades.groupBy("symbol", utc_date("time").alias("day")).agg(
-        F.count(F.lit(1)).alias("n_trades"),
-        F.percentile_approx("quote_qty", [0.5, 0.9, 0.99], accuracy).alias("_q"),
+    trades = clean_trades(_ticks(spark, root)).select(
+        "symbol", utc_date("time").alias("day"), "quote_qty", F.col("quote_qty").cast("double").alias("_value")
     )
-    return agg.select(
-        "symbol",
-        "day",
-        "n_trades",
-        F.col("_q")[0].alias("p50"),
-        F.col("_q")[1].alias("p90"),
-        F.col("_q")[2].alias("p99"),
+    sketch = trades.groupBy("symbol", "day").agg(
+        F.count(F.lit(1)).alias("n_trades"),
+        F.percentile_approx("_value", [0.5, 0.9, 0.99], accuracy).alias("_q"),
     )
+    found = trades.join(sketch, ["symbol", "day"]).where(F.array_contains("_q", F.col("_value")))
+    exact = [F.min(F.when(F.col("_value") == F.col("_q")[i], F.col("quote_qty"))).alias(name) for i, name in enumerate(["p50", "p90", "p99"])]
+    return found.groupBy("symbol", "day", "n_trades").agg(*exact)
 
 
 BAR_TABLE_COLUMNS = ["symbol", "minute", *BAR_OUTPUT]
@@ -280,7 +278,7 @@ def backfill_bars(spark: SparkSession, table: str, trades: DataFrame, start: str
 
     Only the day partitions overlapping the range are read and rewritten (dynamic partition
     overwrite); bars of those days outside the range are carried over unchanged, and a stored
-    bar in the range with no trades left disappears. The merged days are first written to
+    bar in the range with no trades left disappears, also if its day has no other bars. The merged days are first written to
     ``staging`` so the rewrite never reads the files it replaces. Running it again with the same
     trades writes the same content.
     """
@@ -293,7 +291,11 @@ def backfill_bars(spark: SparkSession, table: str, trades: DataFrame, start: str
     kept = stored.filter(~((F.col("minute") >= lo) & (F.col("minute") < hi)))
     merged = kept.select(*BAR_TABLE_COLUMNS).unionByName(fresh.select(*BAR_TABLE_COLUMNS))
     write_bar_table(merged, staging)
-    write_bar_table(spark.read.parquet(staging).drop("day"), table, replace_days=True)
+    staged = spark.read.schema(stored.select(*BAR_TABLE_COLUMNS, "day").schema).parquet(staging)
+    emptied = stored.select("day").distinct().join(staged.select("day").distinct(), "day", "left_anti").collect()
+    write_bar_table(staged.drop("day"), table, replace_days=True)
+    for row in emptied:
+        staged.drop("day").limit(0).write.mode("overwrite").parquet(f"{table}/day={row.day}")
 
 
 def backfill_bars_range(

@@ -74,7 +74,15 @@ def _land_batch(target: str, horizon_hours: int):
                 )
                 .select("symbol", "id")
             )
-            fresh = merged.join(landed, ["symbol", "id"], "left_anti")
+            refused = (
+                spark.read.schema(TRADE_TICKS)
+                .parquet(quarantine_path)
+                .filter((F.col("batch_id") < batch_id) & (F.col("received_at") >= horizon_start))
+                .select("symbol", "id", F.lit(True).alias("refused"))
+                .distinct()
+            )
+            fresh = merged.join(landed, ["symbol", "id"], "left_anti").join(refused, ["symbol", "id"], "left")
+            fresh = fresh.withColumn("valid", F.col("valid") & F.col("refused").isNull())
             valid = fresh.filter("valid").select(
                 "symbol",
                 "id",
@@ -113,9 +121,11 @@ def land_trades_stream(
     """Run the landing stream over everything available, then return the trades table.
 
     Trades redelivered within ``horizon_hours`` of their first landing are dropped; the lookup
-    reads only trades first received within that horizon, not the whole table.
+    reads only trades first received within that horizon, not the whole table. If the first copy of a
+    trade was quarantined, later copies within the horizon are too.
     """
     spark.createDataFrame([], TRADES_SCHEMA).write.mode("append").partitionBy("received_date", "batch_id").parquet(f"{target}/trades")
+    spark.createDataFrame([], TRADE_TICKS).write.mode("append").partitionBy("batch_id").parquet(f"{target}/quarantine")
     query = (
         trade_stream(spark, landing, files_per_batch)
         .writeStream.foreachBatch(_land_batch(target, horizon_hours))
