@@ -78,12 +78,15 @@ def _prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The first shingles of each set in the order of their hashes.
 
     These are so many that similar sets have over a sixteenth of the smaller set in common there.
+    Equal sets of one run count once, so that large groups of copies are small before they are shuffled.
     """
     for batch in batches:
         for run in texts(batch["text"]):
             docs, hashes, starts, sizes, nodes = _per_document(run)
             length = sizes - -(-sizes * PERCENT // 100) + 1 + sizes // 16
-            first = np.arange(len(docs)) - starts[docs] < length[docs]
+            once = np.zeros(len(nodes), bool)
+            once[np.unique(nodes, return_index=True)[1]] = True
+            first = (np.arange(len(docs)) - starts[docs] < length[docs]) & once[docs]
             columns = [pa.array(hashes[first].view(np.int64)), pa.array(nodes[docs[first]].view(np.int64))]
             yield pa.RecordBatch.from_arrays(columns, ["shingle", "node"])
 
@@ -159,9 +162,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = documents.where("size > 0")
     nodes = saved(sets.drop("doc_id").distinct())
 
-    first = docs.mapInArrow(_prefixes, "shingle long, node long")
-    shared = first.groupBy("shingle").agg(F.min("node").alias("hub"), F.max("node").alias("other"), F.count("*").alias("count")).where("hub < other")
-    posts = saved(_without_commonest(first.join(shared.select("shingle", "hub", "count"), "shingle").distinct(), nodes))
+    # A window needs one shuffle, where counting shingles and joining the counts needs two. Its groups can spill.
+    first, alike = docs.mapInArrow(_prefixes, "shingle long, node long"), Window.partitionBy("shingle")
+    columns = F.min("node").over(alike).alias("hub"), F.max("node").over(alike).alias("other"), F.count("*").over(alike).alias("count")
+    shared = first.select("shingle", "node", *columns).where("hub < other").drop("other").distinct()
+    posts = saved(_without_commonest(shared, nodes))
 
     stars = posts.where("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
     around = stars.join(nodes.alias("x"), F.col("a") == F.col("x.node")).join(nodes.alias("y"), F.col("b") == F.col("y.node"))
