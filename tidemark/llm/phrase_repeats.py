@@ -21,8 +21,9 @@ from tidemark.llm.tokens import Words, grams, texts, window_minima, words
 WORD = r"[^\x20\x09-\x0D]+"
 PHRASE = 13
 GRAM = 5
-# One automaton covers about so many pieces of text.
-PIECES_PER_SHARD = 20_000
+# One automaton covers about so many pieces of text. Its root has a child for nearly every phrase and
+# searches them one by one, so the time to build it grows with the square of this.
+PIECES_PER_SHARD = 2_000
 # The automata's letters are 32-bit hashes, from 1, of ten consecutive words each. So a phrase is four
 # letters, which take 128 bits together.
 LETTER = 10
