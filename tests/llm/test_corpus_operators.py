@@ -19,7 +19,7 @@ from tidemark.llm.near_duplicates import near_duplicates
 from tidemark.llm.personal_data import find_personal_data
 from tidemark.llm.phrase_repeats import remove_repeated_phrases
 from tidemark.llm.quality import fit_quality, score_quality
-from tidemark.llm.rules import quality_rules
+from tidemark.llm.rules import COMMON_WORDS, quality_rules
 from tidemark.llm.toxicity import fit_toxicity, score_toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, size long, row string"
@@ -129,6 +129,17 @@ def test_quality_rules(docs):
     assert (out[0].n_words, out[0].base_failed, out[8].n_words, out[8].n_repeat_words) == (0, True, 20_000, 0)
 
 
+def test_texts_without_common_words_are_rejected(spark):
+    common = COMMON_WORDS["en"]
+    plain = {i: [w for w in prose(i, 240).split() if w not in common and w not in COMMON_WORDS["de"]] for i in range(90)}
+    rows = [(i, " ".join(w if k % 5 else f"{w} {common[(i + k // 5) % 12]}" for k, w in enumerate(plain[i])), "en") for i in range(30)]
+    # Most texts of one language have no common word, and none of the other's has any.
+    rows += [(i, " ".join(plain[i]), "en" if i < 80 else "de") for i in range(30, 90)]
+    out = {r.doc_id: r for r in quality_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert not any(r.base_failed or r.class_distance > 0.17 for r in out.values())
+    assert [i for i in sorted(out) if out[i].kept] == [*range(30), *range(80, 90)]
+
+
 @pytest.mark.parametrize("fit,score", [(fit_quality, score_quality), (fit_toxicity, score_toxicity)])
 def test_classifiers_learn_a_marked_word(spark, fit, score):
     rows = [(i, prose(i, 60) + (" grumblefump" * 3 if i % 2 else "") + " " + prose(i + 999, 60), i % 2) for i in range(400)]

@@ -70,7 +70,9 @@ def _features(docs: DataFrame) -> DataFrame:
     classes = [F.col("chars") - F.col("word_chars"), *map(F.col, ("n_symbols", "upper", "digits", "marks"))]
     rest = F.col("word_chars") - sum((F.col(c) for c in ("upper", "digits", "marks")), F.col("n_symbols"))
     most = max(map(len, COMMON_WORDS.values()))
-    words = [F.size(F.filter("places", lambda i, k=k: i == k)) for k in range(1, most + 1)]
+    # A second parameter of the function would get the index of the element.
+    times = lambda k: F.size(F.filter("places", lambda i: i == k))
+    words = [times(k) for k in range(1, most + 1)]
     return texts.select(
         *["doc_id", "lang", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"],
         _shares([*classes, rest]).alias("classes"),
@@ -85,30 +87,48 @@ def divergence(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(F.lit(0.0), F.aggregate(parts, F.lit(0.0), lambda total, x: total + x)))
 
 
-def quality_rules(docs: DataFrame, max_classes: float = 0.17, max_common: float = 0.5, min_words: int = 50) -> DataFrame:
+def quality_rules(docs: DataFrame, max_classes: float = 0.17, common_quantile: float = 0.999, min_words: int = 50) -> DataFrame:
     """Judge texts by counts and by their distance from the average text of their language.
 
     ``docs`` has ``doc_id``, ``text`` and ``lang``. A text fails the base rules with under 10 words,
     or if over a fifth of its words stand in repeated 5-word windows. The others are kept unless the
-    shares of character classes or of common words are further than ``max_classes`` or ``max_common``
-    (Jensen-Shannon distance) from the average over all documents of the language. Texts under
-    ``min_words`` words are too short for these histograms and are only held to the base rules.
+    shares of character classes or of common words are too far (Jensen-Shannon distance) from the
+    average of the language. For character classes, the limit is ``max_classes``. For common words,
+    each language has its own: the ``common_quantile`` of the distances of its texts that have any,
+    but always less than the distance of a text without common words. Texts under ``min_words`` words
+    are too short for these histograms and are only held to the base rules.
 
     Returns ``doc_id``, the counts, both distances, ``base_failed`` and ``kept``. A null text is
     empty. Documents without a language, or with one that has no list of common words, are compared
-    with each other.
+    with each other. The average of common words is over the texts that have any, so that it holds
+    in a language that is mostly gibberish; if no text has any, this rule rejects nothing.
     """
     features = saved(_features(docs))
-    average = lambda name, size: F.array(*[F.avg(F.get(name, F.lit(i))) for i in range(size)])
     most = max(map(len, COMMON_WORDS.values()))
+    some = F.get("common", F.lit(most)) < 1
+    average = lambda name, size, which: F.array(*[F.avg(F.when(which, F.get(name, F.lit(i)))) for i in range(size)])
     usual = saved(
-        features.where("n_words > 0").groupBy(F.col("lang").alias("of")).agg(average("classes", 6).alias("usual_classes"), average("common", most + 1).alias("usual_common"))
+        features.where("n_words > 0")
+        .groupBy(F.col("lang").alias("of"))
+        .agg(average("classes", 6, F.lit(True)).alias("usual_classes"), average("common", most + 1, some).alias("usual_common"))
     )
-    judged = features.join(usual, F.col("lang").eqNullSafe(F.col("of")), "left").select(
-        *["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"],
+    distances = features.join(usual, F.col("lang").eqNullSafe(F.col("of")), "left").select(
+        *["doc_id", "lang", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"],
         ((F.col("n_words") < 10) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 20)).alias("base_failed"),
         divergence(F.col("classes"), F.col("usual_classes")).alias("class_distance"),
-        divergence(F.col("common"), F.col("usual_common")).alias("common_distance"),
+        F.when(F.get("usual_common", F.lit(0)).isNull(), 0.0).otherwise(divergence(F.col("common"), F.col("usual_common"))).alias("common_distance"),
+        F.when(some & (F.col("n_words") >= min_words), True).alias("typical"),
+        divergence(F.array(*[F.lit(0.0)] * most, F.lit(1.0)), F.col("usual_common")).alias("without"),
+    )
+    # Rounded up, the distances have few values, so that the exact quantile needs little memory.
+    steps = F.when(F.col("typical"), F.ceil(F.col("common_distance") * 1000) / 1000).alias("step")
+    limits = saved(
+        distances.select("lang", "without", steps)
+        .groupBy(F.col("lang").alias("of"))
+        .agg(F.expr(f"percentile_disc({common_quantile}) WITHIN GROUP (ORDER BY step)").alias("quantile"), F.max("without").alias("without"))
+        .select("of", F.least("quantile", F.col("without") * 0.99).alias("max_common"))
     )
-    close = (F.col("n_words") < min_words) | ((F.col("class_distance") <= max_classes) & (F.col("common_distance") <= max_common))
-    return judged.withColumn("kept", ~F.col("base_failed") & close)
+    judged = distances.drop("typical", "without").join(limits, F.col("lang").eqNullSafe(F.col("of")), "left")
+    usual_words = F.coalesce(F.col("common_distance") <= F.col("max_common"), F.lit(True))
+    close = (F.col("n_words") < min_words) | ((F.col("class_distance") <= max_classes) & usual_words)
+    return judged.withColumn("kept", ~F.col("base_failed") & close).drop("lang", "of", "max_common")
