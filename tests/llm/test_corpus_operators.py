@@ -124,6 +124,16 @@ def test_personal_data_formats(spark):
     assert rows[1].base.startswith("email:2:19,ip:21:31") and set(rows[1].base.split(",")) <= set(rows[1].spans.split(","))
 
 
+def test_phone_numbers_without_country_code(spark):
+    # All numbers are made up.
+    rows = [f"call +1 ({200 + i}) 555-{1000 + 7 * i} or 10.{100 + i}.{200 - i}.{101 + i} now" for i in range(60)]
+    rows[:20] = [f"{row}, paid by 4111 1111 1111 1111" for row in rows[:20]]
+    rows += ["call (202) 555-0101 now", "call 202-555-0101 now", "part 4000 1234 5678 9999 now", "cost 12.345.678 now", "host 300.301.302.303 now"]
+    out = {r.doc_id: r for r in find_personal_data(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).collect()}
+    assert [out[i].spans for i in range(60, 65)] == ["number:5:19", "number:5:17", "", "", ""]
+    assert all(out[i].spans == out[i].base and (out[i].n_phone, out[i].n_ip) == (1, 1) for i in range(60))
+
+
 def test_quality_rules(docs):
     out = {r.doc_id: r for r in quality_rules(docs).collect()}
     assert (out[0].n_words, out[0].base_failed, out[8].n_words, out[8].n_repeat_words) == (0, True, 20_000, 0)
