@@ -11,6 +11,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tidemark.llm import byte_repeats
 from tidemark.llm.byte_repeats import remove_repeated_bytes
 from tidemark.llm.contamination import mark_contamination
 from tidemark.llm.line_dedup import drop_repeated_lines
@@ -70,6 +71,19 @@ def test_repeated_bytes(docs):
     assert expected[7][1] == 900
 
 
+def test_equal_pieces_are_compared_once(spark, monkeypatch):
+    compare = byte_repeats._compare
+
+    def once(pieces):
+        assert pieces["piece"].is_unique
+        return compare(pieces)
+
+    monkeypatch.setattr(byte_repeats, "_compare", once)
+    rows = [(i, f"{prose(i, 50)} {prose(1000, 200)}") for i in range(40)]
+    out = remove_repeated_bytes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r.n_spans == 1 and r.n_removed >= len(prose(1000, 200).encode()) for r in out)
+
+
 def test_repeated_phrases(docs):
     words = {i: WORD.findall(t or "") for i, t in enumerate(texts())}
     first = {}

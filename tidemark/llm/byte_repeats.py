@@ -72,7 +72,9 @@ class SuffixArrays:
 
 
 def _compare(pieces: pd.DataFrame) -> pd.DataFrame:
-    """Mark every window of the pieces whose bytes start somewhere else too.
+    """Mark every window of the distinct pieces whose bytes start somewhere else too.
+
+    All windows of a piece that occurs several times do.
 
     Equal suffixes that one level already dropped were marked when they met, and the one kept stands
     for them in later scans.
@@ -92,10 +94,10 @@ def _compare(pieces: pd.DataFrame) -> pd.DataFrame:
     if held:
         index.add(np.concatenate(prints), np.concatenate(places))
     out = []
-    for of, start, begin, count in zip(pieces["of"], pieces["start"], begins, counts):
-        first, end = spans_of(index.repeated[begin : begin + count], LENGTH)
-        out += [(of, start + a, start + b) for a, b in zip(first.tolist(), end.tolist())]
-    return pd.DataFrame(out, columns=["of", "start", "end"])
+    for piece, n, begin, count in zip(pieces["id"], pieces["n"], begins, counts):
+        first, end = spans_of(index.repeated[begin : begin + count] | (n > 1), LENGTH)
+        out += [(piece, a, b) for a, b in zip(first.tolist(), end.tolist())]
+    return pd.DataFrame(out, columns=["id", "from", "to"])
 
 
 def remove_repeated_bytes(docs: DataFrame) -> DataFrame:

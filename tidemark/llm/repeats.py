@@ -33,8 +33,10 @@ def repeated_spans(
     ``docs`` has ``of`` (its key), ``doc_id`` and ``text``. ``seeds`` gives the seeds of a text, and
     ``repeated`` says from ``n``, ``low`` and ``high`` (their number, smallest and largest
     ``doc_id``) which matter. ``pieces`` cuts a text into (seed, start, piece) at given seeds.
-    ``compare`` gets all pieces of some seeds (``of``, ``doc_id``, ``start``, ``piece``) and returns
-    ``of``, ``start`` and ``end`` of what is repeated.
+    ``compare`` gets the distinct pieces of some seeds (``id``, ``piece``, and ``n``, how often it
+    occurs) and returns ``id``, ``from`` and ``to`` of what is repeated. Equal pieces are merged before
+    they are shuffled, so a passage that very many documents share is one row for its task. What is
+    found is joined to all occurrences.
     """
 
     def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -47,8 +49,8 @@ def repeated_spans(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for of, doc_id, text, known in zip(*(batch[c].to_pylist() for c in ("of", "doc_id", "text", "seeds"))):
-                rows += [(seed, of, doc_id, start, piece) for seed, start, piece in pieces(text.encode(), np.sort(np.array(known, np.int64).view(np.uint64)))]
+            for of, text, known in zip(*(batch[c].to_pylist() for c in ("of", "text", "seeds"))):
+                rows += [(seed, of, start, piece) for seed, start, piece in pieces(text.encode(), np.sort(np.array(known, np.int64).view(np.uint64)))]
                 if len(rows) > 10_000:
                     yield _batch(rows)
                     rows = []
@@ -58,16 +60,19 @@ def repeated_spans(
     common = saved(planted.groupBy("seed").agg(F.count("*").alias("n"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where(repeated))
     shards = 1 + (common.agg(F.sum("n")).first()[0] or 0) // PIECES_PER_SHARD
     marked = planted.join(common.select("seed"), "seed").groupBy("of").agg(F.collect_set("seed").alias("seeds"))
-    texts = docs.where("text <> ''").join(marked, "of").select("of", "doc_id", "text", "seeds")
-    found = texts.mapInArrow(cut, "seed long, of long, doc_id long, start long, piece binary")
-    spans = found.groupBy(F.pmod("seed", F.lit(shards)).alias("shard")).applyInPandas(compare, "of long, start long, end long")
-    return spans.groupBy("of").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    texts = docs.where("text <> ''").join(marked, "of").select("of", "text", "seeds")
+    found = texts.mapInArrow(cut, "seed long, of long, start long, piece binary")
+    found = found.select(F.pmod("seed", F.lit(shards)).alias("shard"), "of", "start", "piece", F.xxhash64("piece").alias("id"))
+    distinct = found.groupBy("shard", "piece").agg(F.count("*").alias("n")).withColumn("id", F.xxhash64("piece"))
+    spans = found.select("id", "of", "start").join(distinct.groupBy("shard").applyInPandas(compare, "id long, from long, to long"), "id")
+    span = F.struct((F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to")).alias("end"))
+    return spans.groupBy("of").agg(F.array_sort(F.collect_set(span)).alias("spans"))
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
-    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
     columns = zip(*rows) if rows else [[]] * len(kinds)
-    return pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(columns, kinds)], ["seed", "of", "doc_id", "start", "piece"])
+    return pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(columns, kinds)], ["seed", "of", "start", "piece"])
 
 
 def runs(minima: np.ndarray, known: np.ndarray) -> list[tuple[int, int, int]]:
