@@ -25,9 +25,13 @@ def without_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near-duplicates."""
-    first = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(saved(first), "doc_id", "left_semi").select(docs.columns)
+    """Keep one row of every group of near-duplicates, that with the smallest id; null ids come last."""
+    # Ids can be null or repeated, so every row gets a key, which is written to stay the same.
+    rows = saved(docs.withColumn("key", F.monotonically_increasing_id()))
+    groups = near_duplicates(rows.select(F.col("key").alias("doc_id"), "text")).select(F.col("doc_id").alias("key"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "key")
+    first = rows.select("key", "doc_id").join(groups, "key").groupBy("component_id").agg(F.min(order).alias("first")).select("first.key")
+    return rows.join(saved(first), "key", "left_semi").select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import one_of_each_group
 from tidemark.llm import byte_repeats
 from tidemark.llm.byte_repeats import remove_repeated_bytes
 from tidemark.llm.contamination import mark_contamination
@@ -129,6 +130,12 @@ def test_near_duplicate_groups(docs):
     assert [out[i][1] for i in range(9, 16)] == list(range(9, 16))
 
 
+def test_one_row_of_each_group_stays(spark):
+    rows = [(None, prose(1, 60)), (5, prose(2, 60)), (5, prose(2, 60)), (None, prose(2, 60)), (7, prose(3, 60))]
+    out = one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(tuple, out), key=str) == sorted([rows[0], rows[1], rows[4]], key=str)
+
+
 def test_personal_data_formats(spark):
     text = "é a.b@c.example.org, 10.0.0.255 10.0.0.256 4111 1111 1111 1111 4111 1111 1111 1112 +1 (202) 555-0101"
     out = find_personal_data(spark.createDataFrame([(1, text), (2, None), (3, "1" * 3000)], "doc_id long, text string"))
