@@ -7,7 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.byte_repeats import remove_repeated_bytes
+from tidemark.llm.clustering import cluster_vectors
 from tidemark.llm.contamination import mark_contamination
+from tidemark.llm.infilling import infill_examples, restored_text
 from tidemark.llm.line_dedup import drop_repeated_lines
 from tidemark.llm.mixture import mix_sources
 from tidemark.llm.near_duplicates import near_duplicates
@@ -15,6 +17,7 @@ from tidemark.llm.personal_data import find_personal_data
 from tidemark.llm.phrase_repeats import remove_repeated_phrases
 from tidemark.llm.quality import fit_quality, score_quality
 from tidemark.llm.rules import quality_rules
+from tidemark.llm.sharding import shard_documents
 from tidemark.llm.storage import table
 from tidemark.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -103,3 +106,25 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = find_personal_data(table(spark, sf_dir, "documents").select("doc_id", "text"))
     counts = ["n_email", "n_ip", "n_card", "n_phone"]
     return docs.select("doc_id", *counts, F.sha2("base", 256).alias("base_sha256"), "spans")
+
+
+def vector_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Cluster of every embedding, with the spread of the cluster and a fingerprint of its centroid."""
+    found = cluster_vectors(table(spark, sf_dir, "embeddings"))
+    centroid = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256")
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", centroid)
+
+
+def infilling(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document cut and reordered to train filling in the middle, and rebuilt from the result."""
+    made = infill_examples(table(spark, sf_dir, "documents"))
+    cuts = [F.col("prefix_units").alias("prefix_chars"), F.col("middle_units").alias("middle_chars")]
+    digests = [_fingerprint(F.col("output")).alias("output_sha256"), _fingerprint(restored_text("output", "form")).alias("restored_sha256")]
+    return made.select("doc_id", "n", "form", *cuts, *digests)
+
+
+def shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Shard of every document and its place there; shards are nearly equal in bytes."""
+    docs = table(spark, sf_dir, "documents").withColumn("text_crc32", F.crc32(F.coalesce("text", F.lit(""))))
+    grown = F.lit(None).cast("int").alias("grown_shard")
+    return shard_documents(docs).select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", grown)
