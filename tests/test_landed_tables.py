@@ -1,14 +1,26 @@
 """Stored trade and bar tables, and statistics over them, on rows made up for these tests."""
 
 import datetime as dt
+from collections import Counter
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from tidemark.operators.bars import period_bars
 from tidemark.operators.stats import ewma_variance
 from tidemark.operators.trades import clean_trades
-from tidemark.plans.trade_jobs import MINUTE_MS, backfill_bars, trade_size_quantiles, write_bar_table
+from tidemark.plans.trade_jobs import (
+    MINUTE_MS,
+    backfill_bars,
+    bar_imbalance,
+    land_trades,
+    landed_trades,
+    publish_bars,
+    trade_size_quantiles,
+    write_bar_table,
+    write_tape,
+)
 from tidemark.streaming.trades_stream import land_trades_stream
 
 T0 = dt.datetime(2024, 6, 3)
@@ -51,3 +63,25 @@ def test_stream_refuses_later_copies_of_a_quarantined_trade(spark, tmp_path):
     ticks(spark, [(1, 9, "1"), (2, 9, "1")]).write.mode("append").parquet(landing)
     trades = land_trades_stream(spark, landing, f"{tmp_path}/out", f"{tmp_path}/checkpoint", files_per_batch=1)
     assert [r.id for r in trades.collect()] == [2]
+
+
+def test_tape_files_do_not_overlap(spark, sf001, tmp_path):
+    table = landed_trades(spark, land_trades(spark, sf001, f"{tmp_path}/landed")["trades"])
+    write_tape(table.repartition(5), f"{tmp_path}/tape")
+    spans = []
+    for file in tmp_path.glob("tape/*.parquet"):
+        seq = pq.read_table(file, columns=["seq"])["seq"].to_pylist()
+        assert seq == list(range(seq[0], seq[0] + len(seq)))
+        spans.append((seq[0], seq[-1]))
+    assert len(spans) > 1 and sorted(a for a, _ in spans)[1:] == sorted(b + 1 for _, b in spans)[:-1]
+
+
+def test_bars_of_all_kinds_hold_the_same_trades(spark, tmp_path):
+    rows = [(i, 20 * i, "1") for i in range(120)]
+    ticks(spark, rows).write.parquet(f"{tmp_path}/trade_ticks.parquet")
+    found = Counter()
+    for row in publish_bars(spark, str(tmp_path)).collect():
+        found[row.kind] += row.cnt
+    assert found == {"time": 120, "tick": 120, "volume": 120, "dollar": 120}
+    imbalance = bar_imbalance(spark, str(tmp_path)).first()
+    assert (imbalance.buy_vol, imbalance.sell_cnt, imbalance.imbalance) == (0, 120, -1.0)

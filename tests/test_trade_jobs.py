@@ -10,6 +10,9 @@ from tidemark.plans import trade_sql as sql
 
 CASES = {
     "ingest_trades": (tj.ingest_trades, sql.INGEST_TRADES_SQL, ["symbol", "id"]),
+    "publish_bars": (tj.publish_bars, sql.PUBLISH_BARS_SQL, ["symbol", "kind", "bar"]),
+    "bar_imbalance": (tj.bar_imbalance, sql.BAR_IMBALANCE_SQL, ["symbol", "bar"]),
+    "trade_tape": (tj.trade_tape, sql.TRADE_TAPE_SQL, ["symbol", "id"]),
     "time_bars": (tj.time_bars, sql.TIME_BARS_SQL, ["symbol", "minute"]),
     "time_bars_filled": (tj.time_bars_filled, sql.TIME_BARS_FILLED_SQL, ["symbol", "minute"]),
     "tick_bars": (tj.tick_bars, sql.TICK_BARS_SQL, ["symbol", "bar"]),

@@ -19,8 +19,8 @@ MINUTE_MS = 60_000
 TOTAL_TYPE = "decimal(30,8)"
 
 
-def typed_ticks(ticks: DataFrame) -> DataFrame:
-    """Per landed row: numeric text parsed, ``valid`` flag, trade time as epoch ms.
+def typed_ticks(ticks: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Per landed row: numeric text parsed, ``valid`` flag, trade time as epoch ms, and columns to ``keep``.
 
     Copies are still present. ``price``, ``qty`` and ``quote_qty`` are null where the text is
     not plain decimal text.
@@ -33,6 +33,7 @@ def typed_ticks(ticks: DataFrame) -> DataFrame:
         decimal_text("qty").alias("qty"),
         decimal_text("quote_qty").alias("quote_qty"),
         "received_at",
+        *keep,
     )
     return parsed.withColumn(
         "valid",
@@ -53,9 +54,11 @@ def collapse_copies(typed: DataFrame) -> DataFrame:
     received_at are copies, so the earliest copy is well defined even when a later redelivery
     differs (a stream lands the first arrival and ignores the rest, and this keeps batch and
     stream results equal). All aggregation buffers are fixed-width (longs, decimals,
-    timestamps), so Spark plans a hash aggregate with a map-side combine.
+    timestamps), so Spark plans a hash aggregate with a map-side combine. Further columns come from
+    the same copy.
     """
     first = F.col("received_at")
+    known = {"symbol", "id", "time_ms", "price", "qty", "quote_qty", "valid", "received_at"}
     out = typed.groupBy("symbol", "id").agg(
         F.min_by("time_ms", first).alias("time_ms"),
         F.min_by("price", first).alias("price"),
@@ -63,6 +66,7 @@ def collapse_copies(typed: DataFrame) -> DataFrame:
         F.min_by("quote_qty", first).alias("quote_qty"),
         F.min_by(F.col("valid").cast("int"), first).alias("valid"),
         F.min("received_at").alias("first_received_at"),
+        *[F.min_by(c, first).alias(c) for c in typed.columns if c not in known],
     )
     return out.withColumn("valid", F.col("valid") == 1)
 
@@ -93,9 +97,3 @@ def clean_trades(ticks: DataFrame, cluster_block_ms: int | None = None) -> DataF
     if cluster_block_ms is not None:
         trades = with_block(trades, cluster_block_ms).repartition("symbol", "block")
     return trades
-
-
-def invalid_trades(ticks: DataFrame) -> DataFrame:
-    """Raw landed rows of every trade that fails validation, for quarantine."""
-    bad = collapse_copies(typed_ticks(ticks)).filter(~F.col("valid")).select("symbol", "id")
-    return ticks.join(bad, ["symbol", "id"], "left_semi")

@@ -7,7 +7,7 @@ declared schema, and, where the same fact arrives in several payloads, keeps the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.scalar import trimmed
@@ -19,6 +19,7 @@ from tidemark.sources.payloads import (
     csv_lines,
     first_by_content,
     is_complete_json,
+    is_json_object,
     is_valid_csv,
     json_arrays,
     json_objects,
@@ -402,6 +403,41 @@ def company_profile(spark: SparkSession, root: str) -> DataFrame:
     return newest.select("symbol", F.explode("m").alias("attribute", "value"))
 
 
+def payload_metadata(spark: SparkSession, root: str) -> DataFrame:
+    """The metadata that comes with each landed price series, as text, one row per payload.
+
+    Vendors number the fields differently per endpoint ('3. Last Refreshed', '6. Last Refreshed'), so
+    a field is found by the name behind its number.
+    """
+    names = {
+        "information": ["Information"],
+        "symbol": ["Symbol", "Digital Currency Code"],
+        "market": ["Market Code"],
+        "interval": ["Interval"],
+        "output_size": ["Output Size"],
+        "last_refreshed": ["Last Refreshed"],
+        "time_zone": ["Time Zone"],
+    }
+    payloads = _log(spark, root).where((F.col("http_status") == 200) & is_json_object("body"))
+    top = F.from_json("body", "struct<`Meta Data`: map<string,string>>")
+    found = payloads.select("payload_id", "endpoint", top["Meta Data"].alias("meta")).where("meta is not null")
+    entries = F.map_entries("meta")
+
+    def field(wanted: list[str]) -> Column:
+        fitting = F.filter(entries, lambda e: F.regexp_replace(e["key"], r"^[0-9]+\. ", "").isin(wanted))
+        return F.get(fitting, 0)["value"]
+
+    return found.select("payload_id", "endpoint", *[field(wanted).alias(name) for name, wanted in names.items()])
+
+
+def quote_currency_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Number of quote currencies in all rate maps of each base currency; 0 if they are all empty."""
+    decoded = F.from_json("body", "base string, date string, rates map<string,double>")
+    found = json_objects(_log(spark, root), "latest_rates").select(decoded.alias("d")).where("d.base is not null and d.date is not null and d.rates is not null")
+    codes = found.select("d.base", F.explode_outer(F.map_keys("d.rates")).alias("code"))
+    return codes.groupBy("base").agg(F.count_distinct("code").alias("n"))
+
+
 CSV_ENDPOINTS = {"IPO_CALENDAR": len(IPO_COLUMNS)}
 
 

@@ -278,3 +278,23 @@ SELECT payload_id, endpoint, fetched_at,
        ELSE base END AS outcome
 FROM b
 """
+
+
+def _meta(*names: str) -> str:
+    listed = ", ".join(f"'{n}'" for n in names)
+    return f"max(CASE WHEN regexp_replace(e.key, '^[0-9]+[.] ', '') IN ({listed}) THEN json_extract_string(e.value, '$') END)"
+
+
+PAYLOAD_METADATA_SQL = f"""
+SELECT payload_id, endpoint, {_meta('Information')} AS information, {_meta('Symbol', 'Digital Currency Code')} AS symbol,
+  {_meta('Market Code')} AS market, {_meta('Interval')} AS interval, {_meta('Output Size')} AS output_size,
+  {_meta('Last Refreshed')} AS last_refreshed, {_meta('Time Zone')} AS time_zone
+FROM (SELECT * FROM payload_log WHERE {_OK} AND json_type(body, '$."Meta Data"') = 'OBJECT') p, json_each(p.body, '$."Meta Data"') e
+GROUP BY payload_id, endpoint
+"""
+
+QUOTE_CURRENCY_COUNTS_SQL = f"""
+WITH p AS (SELECT json_extract_string(body, '$.base') AS base, json_keys(body, '$.rates') AS codes FROM payload_log
+           WHERE endpoint = 'latest_rates' AND {_OK} AND json_type(body, '$.rates') = 'OBJECT')
+SELECT p.base, count(DISTINCT c.code) AS n FROM p LEFT JOIN (SELECT base, unnest(codes) AS code FROM p) c ON c.base = p.base GROUP BY p.base
+"""

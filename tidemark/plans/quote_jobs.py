@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.scalar import nulls_from_nan, safe_ratio
+from tidemark.functions.scalar import nulls_from_nan, rounded, safe_ratio
 from tidemark.operators.adjust import split_adjust
 from tidemark.operators.correlation import pairwise_correlation
 from tidemark.operators.fills import backward_fill as bfill
@@ -346,3 +346,8 @@ def total_returns(spark: SparkSession, root: str) -> DataFrame:
         (safe_ratio(F.col("close"), F.col("_prev")) - 1).alias("price_rtn"),
         (safe_ratio(F.col("close") + F.col("dividend"), F.col("_prev")) - 1).alias("total_rtn"),
     )
+
+
+def rounded_quotes(spark: SparkSession, root: str, digits: int = 3) -> DataFrame:
+    """Daily quotes with every price rounded for display; a half, as written in decimal, goes to the even digit."""
+    return quotes(spark, root).select("symbol", "date", *[rounded(c, digits).alias(c) for c in PRICE_COLUMNS], "volume")

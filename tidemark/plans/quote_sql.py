@@ -197,3 +197,14 @@ v AS (
   FROM v JOIN r ON r.symbol = v.symbol AND r.k = v.k + 1)
 SELECT symbol, date, r, sqrt(var) AS sigma FROM v
 """
+
+
+def _half_even(column: str) -> str:
+    # Digits are taken from the shortest decimal text, as a double itself is hardly ever exactly halfway.
+    exact = f"CAST(CAST({column} AS VARCHAR) AS DECIMAL(30,12))"
+    return f"CAST(round_even({exact}, 3) AS DOUBLE) AS {column}"
+
+
+ROUNDED_QUOTES_SQL = f"""
+SELECT symbol, date, {', '.join(_half_even(c) for c in ['open', 'high', 'low', 'close', 'adj_close'])}, volume FROM ({QUOTES_SQL})
+"""

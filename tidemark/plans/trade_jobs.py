@@ -8,7 +8,7 @@ use block prefix sums, so a pair holding a large share of all trades is spread o
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.scalar import epoch_ms_to_ts, order_key, utc_date, utc_timestamp
@@ -20,7 +20,6 @@ from tidemark.operators.trades import (
     block_start,
     clean_trades,
     collapse_copies,
-    invalid_trades,
     typed_ticks,
     with_block,
 )
@@ -36,28 +35,95 @@ def _ticks(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "trade_ticks")
 
 
+LANDED_SCHEMA = (
+    "symbol string, id bigint, time timestamp, price decimal(20,8), qty decimal(20,8), quote_qty decimal(20,8), "
+    "first_received_at timestamp, is_buyer_maker boolean, valid boolean, trade_date date"
+)
+
+
 def land_trades(spark: SparkSession, root: str, target: str) -> dict[str, str]:
     """Write the typed trades table and the quarantine of invalid raw rows under ``target``.
 
-    Returns the two table locations. The trades table is partitioned by UTC trade date so
-    later jobs prune by day.
+    Returns the two table locations. Copies are collapsed once. Trades are partitioned by validity and
+    UTC trade date, so later jobs (see ``landed_trades``) prune by day; a day gets as many files as its
+    size asks for. The few invalid trades are then matched with the raw rows.
     """
     ticks = _ticks(spark, root)
-    trades = clean_trades(ticks).select(*TRADE_COLUMNS, "first_received_at")
     paths = {"trades": f"{target}/trades", "quarantine": f"{target}/quarantine"}
-    (
-        trades.withColumn("trade_date", utc_date("time"))
-        .write.partitionBy("trade_date")
-        .parquet(paths["trades"])
-    )
-    invalid_trades(ticks).write.parquet(paths["quarantine"])
+    typed = collapse_copies(typed_ticks(ticks, keep=("is_buyer_maker",))).withColumn("time", epoch_ms_to_ts("time_ms"))
+    landed = typed.withColumn("trade_date", utc_date("time")).select(*[f.split()[0] for f in LANDED_SCHEMA.split(", ")])
+    landed.hint("rebalance", "valid", "trade_date").write.partitionBy("valid", "trade_date").parquet(paths["trades"])
+    refused = _stored(spark, paths["trades"]).where("not valid").select("symbol", "id")
+    ticks.join(refused, ["symbol", "id"], "left_semi").write.parquet(paths["quarantine"])
     return paths
 
 
+def _stored(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(LANDED_SCHEMA).parquet(path)
+
+
+def landed_trades(spark: SparkSession, path: str) -> DataFrame:
+    """The valid trades of a table written by ``land_trades``, ready for the bar operators."""
+    return _stored(spark, path).where("valid").withColumn("time_ms", F.unix_millis("time"))
+
+
 def ingest_trades(spark: SparkSession, root: str) -> DataFrame:
     """Land raw trades as a typed, deduplicated table with invalid trades quarantined."""
     paths = land_trades(spark, root, run_folder(spark, "ingest_trades"))
-    return spark.read.parquet(paths["trades"]).select(*TRADE_COLUMNS, "first_received_at")
+    return landed_trades(spark, paths["trades"]).select(*TRADE_COLUMNS, "first_received_at")
+
+
+def publish_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Land raw trades once, then write time, tick, volume and dollar bars of every pair from that table."""
+    target = run_folder(spark, "publish_bars")
+    trades = landed_trades(spark, land_trades(spark, root, target)["trades"])
+    table = bars.bars_of_all_kinds(trades)
+    table.hint("rebalance", "kind").write.partitionBy("kind").parquet(f"{target}/bars")
+    return spark.read.schema(table.schema).parquet(f"{target}/bars").select("symbol", "kind", "bar", "time", *BAR_OUTPUT)
+
+
+def bar_imbalance(spark: SparkSession, root: str, size: int = 50_000) -> DataFrame:
+    """Quantity that buyers and sellers initiated in every dollar bar, and how far they are out of balance.
+
+    The seller initiates a trade if the buyer's order was already in the book (``is_buyer_maker``).
+    """
+    trades = landed_trades(spark, land_trades(spark, root, run_folder(spark, "bar_imbalance"))["trades"])
+    totals = running_totals(trades, ["symbol"], ["time_ms", "id"], {"_value": "quote_qty"}, block_ms=MINUTE_MS)
+    sold = F.coalesce("is_buyer_maker", F.lit(False))
+
+    def volume(side: Column) -> Column:
+        return F.sum(F.when(side, F.col("qty")).otherwise(F.lit(0).cast("decimal(20,8)"))).cast(TOTAL_TYPE)
+
+    sides = totals.groupBy("symbol", F.expr(f"cast(_value div cast('{size}' as decimal(20,8)) as bigint)").alias("bar")).agg(
+        F.max("time").alias("time"),
+        volume(~sold).alias("buy_vol"),
+        volume(sold).alias("sell_vol"),
+        F.count_if(~sold).alias("buy_cnt"),
+        F.count_if(sold).alias("sell_cnt"),
+    )
+    buy, sell = F.col("buy_vol").cast("double"), F.col("sell_vol").cast("double")
+    return sides.withColumn("imbalance", F.try_divide((F.col("buy_vol") - F.col("sell_vol")).cast("double"), buy + sell))
+
+
+def write_tape(trades: DataFrame, path: str) -> None:
+    """Write the trades of all pairs as one tape, numbered from 1 in (time, symbol, id) order.
+
+    Each file holds an unbroken stretch of the tape in order, so its smallest and largest ``seq`` and
+    ``time`` tell readers whether they can skip it. There is a file for each shuffle partition, or more
+    if these are large.
+    """
+    numbered = running_totals(trades, [], ["time_ms", "symbol", "id"], {}, block_ms=MINUTE_MS, position="_pos")
+    tape = numbered.select((F.col("_pos") + 1).alias("seq"), *TRADE_COLUMNS)
+    files = int(trades.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tape.repartitionByRange(files, "seq").sortWithinPartitions("seq").write.option("maxRecordsPerFile", 5_000_000).parquet(path)
+
+
+def trade_tape(spark: SparkSession, root: str) -> DataFrame:
+    """All pairs' trades merged into one numbered tape in time order, stored so that readers skip files."""
+    target = run_folder(spark, "trade_tape")
+    trades = landed_trades(spark, land_trades(spark, root, target)["trades"])
+    write_tape(trades, f"{target}/tape")
+    return spark.read.parquet(f"{target}/tape")
 
 
 def time_bars(spark: SparkSession, root: str) -> DataFrame:

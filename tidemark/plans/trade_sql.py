@@ -154,3 +154,27 @@ fresh AS (
 SELECT * FROM stored WHERE NOT (minute >= TIMESTAMP '2024-06-09 00:00:00' AND minute < TIMESTAMP '2024-06-10 00:00:00')
 UNION ALL SELECT * FROM fresh
 """
+
+_ORDERED_SQL = f"""
+SELECT *, row_number() OVER w - 1 AS pos, sum(qty) OVER w AS q, sum(quote_qty) OVER w AS v
+FROM ({CLEAN_TRADES_SQL}) WINDOW w AS (PARTITION BY symbol ORDER BY time_ms, id)
+"""
+
+PUBLISH_BARS_SQL = " UNION ALL ".join(
+    f"SELECT symbol, '{kind}' AS kind, CAST(floor({bar}) AS BIGINT) AS bar, max(time) AS time, {_BAR_AGGS} FROM ({_ORDERED_SQL}) GROUP BY 1, 2, 3"
+    for kind, bar in {"time": "time_ms / 60000", "tick": "pos / 50", "volume": "q", "dollar": "v / 50000"}.items()
+)
+
+BAR_IMBALANCE_SQL = f"""
+WITH flags AS (SELECT symbol, id, arg_min(is_buyer_maker, received_at) AS sold FROM trade_ticks GROUP BY symbol, id),
+b AS (SELECT o.symbol, CAST(floor(o.v / 50000) AS BIGINT) AS bar, max(o.time) AS time,
+        CAST(coalesce(sum(o.qty) FILTER (NOT f.sold), 0) AS DECIMAL(30,8)) AS buy_vol,
+        CAST(coalesce(sum(o.qty) FILTER (f.sold), 0) AS DECIMAL(30,8)) AS sell_vol,
+        count(*) FILTER (NOT f.sold) AS buy_cnt, count(*) FILTER (f.sold) AS sell_cnt
+      FROM ({_ORDERED_SQL}) o JOIN flags f USING (symbol, id) GROUP BY 1, 2)
+SELECT *, CAST(buy_vol - sell_vol AS DOUBLE) / NULLIF(CAST(buy_vol + sell_vol AS DOUBLE), 0) AS imbalance FROM b
+"""
+
+TRADE_TAPE_SQL = f"""
+SELECT row_number() OVER (ORDER BY time_ms, encode(symbol), id) AS seq, symbol, id, time, price, qty, quote_qty FROM ({CLEAN_TRADES_SQL})
+"""

@@ -24,9 +24,14 @@ def _col(c: Column | str) -> Column:
 
 
 def is_complete_json(body: Column | str) -> Column:
-    """True when the body is one complete JSON value, and nothing else."""
-    listed = F.concat(F.lit("["), _col(body), F.lit("]"))
-    return F.coalesce(F.json_array_length(listed) == 1, F.lit(False))
+    """True when the body is one complete JSON value, and nothing else.
+
+    Counting stops at the bracket that closes the list, so a body that closes it early is found out
+    by a second element behind it.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), _col(body), F.lit("]")))
+    followed = F.json_array_length(F.concat(F.lit("["), _col(body), F.lit(",0]")))
+    return F.coalesce((alone == 1) & (followed == 2), F.lit(False))
 
 
 def is_json_object(body: Column | str) -> Column:
