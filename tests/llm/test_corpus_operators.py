@@ -181,6 +181,13 @@ def test_classifiers_learn_a_marked_word(spark, fit, score):
     assert all(0 <= r.score <= 1 for r in score(spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string"), model).collect())
 
 
+@pytest.mark.parametrize("fit,score,expected", [(fit_quality, score_quality, 0.5), (fit_toxicity, score_toxicity, 0.0)])
+def test_classifiers_without_labels(docs, empty, fit, score, expected):
+    for unlabelled in (empty.withColumn("label", F.lit(1)), docs.withColumn("label", F.lit(None).cast("int"))):
+        scores = [r.score for r in score(docs, fit(unlabelled)).collect()]
+        assert len(scores) == len(texts()) and scores == pytest.approx([expected] * len(scores), abs=1e-3)
+
+
 @pytest.mark.parametrize("operator", [remove_repeated_bytes, remove_repeated_phrases, drop_repeated_lines, mix_sources, near_duplicates, find_personal_data, quality_rules])
 def test_empty_table(empty, operator):
     assert operator(empty).collect() == []

@@ -27,9 +27,15 @@ def _held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
-def _learnable(spark: SparkSession, sf_dir: str, label: str) -> DataFrame:
-    labels = table(spark, sf_dir, "labels").where(~_held_out()).select("doc_id", F.col(label).alias("label"))
-    return table(spark, sf_dir, "documents").select("doc_id", "text").join(labels, "doc_id")
+def _learnable(spark: SparkSession, sf_dir: str, label: str, rows: int = 8000) -> DataFrame:
+    """The labelled documents to learn from: the ``rows`` with the smallest hashes of their id.
+
+    They are chosen by id alone, so that only their own texts are fetched.
+    """
+    documents, labels = table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels")
+    known = labels.where(~_held_out() & F.col(label).isNotNull()).join(documents.select("doc_id"), "doc_id", "left_semi")
+    chosen = known.orderBy(F.xxhash64("doc_id")).limit(rows).select("doc_id", F.col(label).alias("label"))
+    return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
 def _predictions(scored: DataFrame, threshold: float) -> DataFrame:

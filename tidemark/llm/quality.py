@@ -87,7 +87,7 @@ def fit_quality(labelled: DataFrame, sample_rows: int = 8000, epochs: int = 3) -
         .limit(sample_rows)
     )
     row = sample.repartition(1).sortWithinPartitions("place").mapInArrow(learn, "weights binary").first()
-    return np.frombuffer(row.weights, np.float32)
+    return np.frombuffer(row.weights, np.float32) if row else np.zeros((1 << FEATURE_BITS) + 1, np.float32)
 
 
 def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:

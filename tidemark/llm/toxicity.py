@@ -118,6 +118,8 @@ def fit_toxicity(labelled: DataFrame, sample_rows: int = 8000) -> ToxicityModel:
         .limit(sample_rows)
     )
     row = sample.repartition(1).sortWithinPartitions("place").mapInArrow(learn, "toxic binary, ordinary binary, weights array<double>").first()
+    if row is None:
+        return ToxicityModel(*_dictionaries([], []), _calibrate(np.zeros((0, 3)), np.zeros(0)))
     return ToxicityModel(bytes(row.toxic), bytes(row.ordinary), list(row.weights))
 
 
