@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
+from tidemark.llm.membership import mark_possible
 from tidemark.llm.storage import saved
 from tidemark.llm.tokens import Texts, grams, mix, texts, words
 
@@ -120,11 +121,16 @@ def _could_match() -> Column:
     return alike & (_difference() * (100 + PERCENT) <= (x + y) * (100 - PERCENT))
 
 
-def _links(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` of sets that are similar, by overlaps counted fragment by fragment."""
+def _cut(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The fragments of all sets in ``pairs``, each cut from one document that has it."""
     needed = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     owners = saved(sets.join(needed, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")).select("doc_id"))
-    fragments = saved(docs.join(owners, "doc_id", "left_semi").mapInArrow(_fragments, "node long, fragment long, shingles array<long>"))
+    possible = mark_possible(docs, "doc_id", owners).where("possible").drop("possible")
+    return saved(possible.join(owners, "doc_id", "left_semi").mapInArrow(_fragments, "node long, fragment long, shingles array<long>"))
+
+
+def _links(fragments: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` of sets that are similar, by overlaps counted fragment by fragment."""
     left = fragments.select(F.col("node").alias("a"), "fragment", F.col("shingles").alias("x"))
     right = fragments.select(F.col("node").alias("b"), "fragment", F.col("shingles").alias("y"))
     partial = pairs.join(left, "a").join(right, ["b", "fragment"])
@@ -138,6 +144,30 @@ def _links(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
     return common.where(F.col("n") * 100 >= (F.col("size_a") + F.col("size_b") - F.col("n")) * PERCENT).select("a", "b")
 
 
+def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs whose nodes no chain of links connects yet."""
+    ends = [groups.select(F.col("node").alias(end), F.col("component").alias(f"of_{end}")) for end in ("a", "b")]
+    placed = pairs.join(ends[0], "a", "left").join(ends[1], "b", "left")
+    return placed.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select(pairs.columns)
+
+
+def _joined(docs: DataFrame, sets: DataFrame, groups: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``groups`` after all ``pairs`` have been compared or connected.
+
+    The closest pairs of each node go first. What they connect needs no comparison any more, which
+    spares most pairs of a large group of similar texts. Each round takes more pairs than the last.
+    """
+    fragments, closest = _cut(docs, sets, pairs), 2
+    while not pairs.isEmpty():
+        rank = F.row_number().over(Window.partitionBy("b").orderBy("difference", "a"))
+        ranked = saved(pairs.withColumn("rank", rank))
+        found = _links(fragments, ranked.where(F.col("rank") <= closest))
+        groups = saved(connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(found)))
+        pairs = saved(_apart(ranked.where(F.col("rank") > closest).drop("rank"), groups))
+        closest *= 8
+    return groups
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Group documents whose sets of lower-case five-word shingles have a Jaccard index of 0.8 or more.
 
@@ -150,7 +180,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
        the others, and each is compared with the closest one suggested. So large groups of copies
        fall into place without a pair for every two.
     3. Nodes that share a shingle but are still in different components are compared with each
-       other, if sizes and sketches allow a match.
+       other, if sizes and sketches allow a match, the closest first; pairs that get connected
+       meanwhile are left out.
     4. A pair's overlap is the sum of its overlaps in each fragment.
 
     Null and empty texts have no shingles and are groups of their own. Rows with a null id link with
@@ -171,8 +202,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     stars = posts.where("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
     around = stars.join(nodes.alias("x"), F.col("a") == F.col("x.node")).join(nodes.alias("y"), F.col("b") == F.col("y.node"))
     closest = saved(_plausible(around).groupBy("b").agg(F.min_by(F.struct("a", "size_a", "size_b"), "difference").alias("hub")).select("hub.*", "b"))
-    links = saved(_links(docs, sets, closest))
-    groups = connected_components(links)
+    groups = saved(connected_components(_links(_cut(docs, sets, closest), closest)))
 
     placed = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     split = posts.select("shingle", "node").join(saved(placed), "node")
@@ -180,7 +210,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     open_posts = saved(split.join(mixed.select("shingle"), "shingle"))
     apart = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") < F.col("y.component")) & _could_match()
     rest = _plausible(open_posts.alias("x").join(open_posts.alias("y"), apart)).distinct()
-    groups = connected_components(links.union(_links(docs, sets, saved(rest))))
+    groups = _joined(docs, sets, groups, saved(rest))
 
     named = sets.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
