@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.contamination import mark_contamination
 from tidemark.llm.jobs import quality_model
 from tidemark.llm.line_dedup import drop_repeated_lines
+from tidemark.llm.membership import mark_possible
 from tidemark.llm.mixture import mix_sources
 from tidemark.llm.near_duplicates import near_duplicates
 from tidemark.llm.quality import score_quality
@@ -26,12 +27,19 @@ def without_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of every group of near-duplicates, that with the smallest id; null ids come last."""
-    # Ids can be null or repeated, so every row gets a key, which is written to stay the same.
-    rows = saved(docs.withColumn("key", F.monotonically_increasing_id()))
+    # Ids can be null or repeated, so a row is known by its place in the files that it was read from.
+    docs = docs if docs.inputFiles() else saved(docs)
+    columns = [F.col(f"`{c}`").alias(f"column{i}") for i, c in enumerate(docs.columns)]
+    rows = docs.select(*columns, "doc_id", "text", F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("key"))
     groups = near_duplicates(rows.select(F.col("key").alias("doc_id"), "text")).select(F.col("doc_id").alias("key"), "component_id")
+    placed = saved(rows.select("key", "doc_id").join(groups, "key"))
     order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "key")
-    first = rows.select("key", "doc_id").join(groups, "key").groupBy("component_id").agg(F.min(order).alias("first")).select("first.key")
-    return rows.join(saved(first), "key", "left_semi").select(docs.columns)
+    first = placed.groupBy("component_id").agg(F.min(order).alias("first")).select("first.key")
+    dropped = saved(placed.select("key").join(first, "key", "left_anti"))
+    # Only texts that may be dropped are moved for the join.
+    marked = mark_possible(rows, "key", dropped)
+    kept = marked.where("not possible").union(marked.where("possible").join(dropped, "key", "left_anti").select(marked.columns))
+    return kept.select(*[F.col(f"column{i}").alias(c) for i, c in enumerate(docs.columns)])
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
