@@ -106,6 +106,12 @@ def test_repeated_lines_stay_in_the_last_document(docs):
     assert (out[0].text, out[0].n_lines, out[1].text, out[9].row) == (None, 1, "", "x")
 
 
+def test_repeated_lines_whatever_columns_are_called(docs):
+    named = docs.select("doc_id", "text", *[F.lit(7).alias(c) for c in ("before", "kept", "keys", "of", "key")])
+    out = {r.doc_id: r for r in drop_repeated_lines(named).collect()}
+    assert out[9].n_dropped == 1 and {(r.before, r.kept, r.keys, r.of, r.key) for r in out.values()} == {(7,) * 5}
+
+
 def test_mixture_meets_its_targets(docs):
     rows = mix_sources(docs).collect()
     size, taken, target = Counter(), Counter(), {}
@@ -145,6 +151,13 @@ def test_personal_data_formats(spark):
     assert rows[1].base.startswith("email:2:19,ip:21:31") and set(rows[1].base.split(",")) <= set(rows[1].spans.split(","))
 
 
+def test_address_with_very_many_labels(spark):
+    # The address is made up.
+    long = "a@b" + ".b" * 50_000
+    row = find_personal_data(spark.createDataFrame([(1, f"write to {long} now")], "doc_id long, text string")).first()
+    assert row.base == f"email:9:{9 + len(long)}"
+
+
 def test_phone_numbers_without_country_code(spark):
     # All numbers are made up.
     rows = [f"call +1 ({200 + i}) 555-{1000 + 7 * i} or 10.{100 + i}.{200 - i}.{101 + i} now" for i in range(60)]

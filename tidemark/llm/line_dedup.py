@@ -51,8 +51,9 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5)
         | ~F.array_contains("keys", F.xxhash64(_key(line))),
     )
     rows = rows.select("row", F.size(before).alias("before"), F.when(F.col("keys").isNotNull(), kept).alias("kept"))
-    return rows.select("row.*", "before", "kept").select(
-        *[F.coalesce(F.array_join("kept", "\n"), "text").alias("text") if c == "text" else F.col(c) for c in docs.columns if c not in ("n_lines", "n_dropped")],
+    others = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
+    return rows.select(
+        *[F.coalesce(F.array_join("kept", "\n"), "row.text").alias("text") if c == "text" else F.col(f"row.`{c}`").alias(c) for c in others],
         F.col("before").cast("long").alias("n_lines"),
         F.coalesce(F.col("before") - F.size("kept"), F.lit(0)).cast("long").alias("n_dropped"),
     )
