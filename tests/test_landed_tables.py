@@ -57,6 +57,17 @@ def test_backfill_removes_a_day_without_trades(spark, tmp_path):
     assert [str(r.day) for r in spark.read.parquet(table).select("day").collect()] == ["2024-06-03"]
 
 
+def test_backfill_run_twice_changes_nothing(spark, tmp_path):
+    table = f"{tmp_path}/bars"
+    write_bar_table(period_bars(clean_trades(ticks(spark, [(1, 5, "1"), (2, 70, "2"), (3, DAY + 5, "3")])), MINUTE_MS, label="minute"), table)
+    found = []
+    for run in range(2):
+        late = clean_trades(ticks(spark, [(1, 5, "1"), (2, 70, "2"), (4, 80, "9"), (3, DAY + 5, "8")]))
+        backfill_bars(spark, table, late, "2024-06-03 00:01:00", "2024-06-04 00:00:00", f"{tmp_path}/staging-{run}")
+        found.append(sorted((str(r.minute), float(r.close), r.cnt) for r in spark.read.parquet(table).collect()))
+    assert found[0] == found[1] == [("2024-06-03 00:00:00", 1.0, 1), ("2024-06-03 00:01:00", 9.0, 2), ("2024-06-04 00:00:00", 3.0, 1)]
+
+
 def test_stream_refuses_later_copies_of_a_quarantined_trade(spark, tmp_path):
     landing = f"{tmp_path}/landing"
     ticks(spark, [(1, 5, "N/A")]).write.parquet(landing)

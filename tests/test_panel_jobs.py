@@ -20,6 +20,8 @@ CASES = {
     "sector_index": (panel_jobs.sector_index, panel_sql.SECTOR_INDEX_SQL, ["sector", "date"]),
     "payload_metadata": (payload_jobs.payload_metadata, payload_sql.PAYLOAD_METADATA_SQL, ["payload_id"]),
     "quote_currency_counts": (payload_jobs.quote_currency_counts, payload_sql.QUOTE_CURRENCY_COUNTS_SQL, ["base"]),
+    "refetch_requests": (payload_jobs.refetch_requests, payload_sql.REFETCH_REQUESTS_SQL, ["source", "endpoint", "params"]),
+    "price_earnings": (panel_jobs.price_earnings, panel_sql.PRICE_EARNINGS_SQL, ["symbol", "period_end"]),
     "rounded_quotes": (quote_jobs.rounded_quotes, quote_sql.ROUNDED_QUOTES_SQL, ["symbol", "date"]),
 }
 
@@ -144,3 +146,23 @@ def test_text_behind_a_closing_bracket_makes_a_body_malformed(spark, tmp_path):
 def test_halves_are_rounded_to_the_even_digit(spark, tmp_path, price, shown):
     root = landed(spark, tmp_path, daily_quotes=[("AAA", dt.date(2024, 1, 1), 1.0, 1.0, 1.0, price, 1.0, 1, at(1))])
     assert quote_jobs.rounded_quotes(spark, root).first().close == shown
+
+
+def test_only_requests_without_any_data_are_sent_again(spark, tmp_path):
+    bodies = [("a", 1, 200, "{}"), ("a", 2, 500, ""), ("b", 1, 200, '{"Information": "limit"}'), ("b", 3, 200, "{"), ("b", 2, 500, "")]
+    rows = [(i, "v", "coins/list", None, params, at(day), status, body) for i, (params, day, status, body) in enumerate(bodies)]
+    out = payload_jobs.refetch_requests(spark, landed(spark, tmp_path, payload_log=rows)).collect()
+    assert [tuple(r) for r in out] == [("v", "coins/list", "b", 3, at(3), "malformed")]
+
+
+def test_price_earnings_need_four_quarters_and_convert_prices(spark, tmp_path):
+    ends = [dt.date(2023, 6, 30), dt.date(2023, 9, 30), dt.date(2023, 12, 31), dt.date(2024, 3, 31), dt.date(2024, 6, 30)]
+    lines = [("AAA", "quarterly", day, "Diluted EPS", value, "USD") for day, value in zip(ends, [1.0, 2.0, 3.0, 4.0, None])]
+    day = dt.date(2024, 3, 28)
+    root = landed(
+        spark, tmp_path, statement_lines=lines + lines[:1], daily_quotes=[("AAA", day, 1.0, 1.0, 1.0, 50.0, 50.0, 1, at(1))],
+        instruments=[("AAA", "n", "equity", "eur", "x", day, None)], fx_releases=[("EUR", "USD", dt.date(2024, 3, 1), 2.0, at(1))],
+    )
+    out = {r.period_end: tuple(r)[2:] for r in panel_jobs.price_earnings(spark, root).collect()}
+    assert out[ends[3]] == (10.0, "USD", day, 50.0, 100.0, 10.0)
+    assert out[ends[4]] == (None, "USD", day, 50.0, 100.0, None) and out[ends[0]] == (None, "USD", None, None, None, None)

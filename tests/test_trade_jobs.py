@@ -11,6 +11,7 @@ from tidemark.plans import trade_sql as sql
 CASES = {
     "ingest_trades": (tj.ingest_trades, sql.INGEST_TRADES_SQL, ["symbol", "id"]),
     "publish_bars": (tj.publish_bars, sql.PUBLISH_BARS_SQL, ["symbol", "kind", "bar"]),
+    "compare_bar_kinds": (tj.compare_bar_kinds, sql.COMPARE_BAR_KINDS_SQL, ["symbol", "kind"]),
     "bar_imbalance": (tj.bar_imbalance, sql.BAR_IMBALANCE_SQL, ["symbol", "bar"]),
     "trade_tape": (tj.trade_tape, sql.TRADE_TAPE_SQL, ["symbol", "id"]),
     "time_bars": (tj.time_bars, sql.TIME_BARS_SQL, ["symbol", "minute"]),

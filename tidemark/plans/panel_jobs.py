@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.scalar import carried_change, nan_to_null, safe_ratio, utc_date
 from tidemark.operators.asof import known_at
+from tidemark.operators.latest import latest_per_key
 from tidemark.operators.returns import log_returns, simple_returns
 from tidemark.plans.cpi_jobs import HEADLINE
 from tidemark.plans.payload_jobs import equity_daily
@@ -79,3 +80,38 @@ def sector_index(spark: SparkSession, root: str) -> DataFrame:
     daily = returns.join(sectors, "symbol").groupBy("sector", "date").agg(F.count("r").alias("n"), F.avg("r").alias("rtn"))
     so_far = Window.partitionBy("sector").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
     return daily.withColumn("level", F.product(1 + F.col("rtn")).over(so_far))
+
+
+def price_earnings(spark: SparkSession, root: str) -> DataFrame:
+    """Price-earnings ratio of every equity at each quarter end, from the earnings of its last four quarters.
+
+    All four quarters must be known and in one currency. The price is the last known close up to the
+    quarter's end, converted at the last known rates of that day if the share trades in another currency.
+    """
+    name = F.upper(F.trim("currency"))
+    lines = read_table(spark, root, "statement_lines").where("freq = 'quarterly' and item = 'Diluted EPS'")
+    quarters = lines.select("symbol", "period_end", nan_to_null("value").alias("value"), name.alias("eps_currency")).distinct()
+    # Each quarter counts towards those that end three, six and nine months later.
+    later = F.explode(F.array(*[F.last_day(F.add_months("period_end", months)) for months in (3, 6, 9)])).alias("month")
+    earlier = quarters.where(F.col("period_end") == F.last_day("period_end")).select("symbol", later, "value", "eps_currency").groupBy("symbol", "month")
+    earlier = earlier.agg(F.count("value").alias("n"), F.sum("value").alias("sum"), F.min("eps_currency").alias("first"), F.max("eps_currency").alias("last"))
+    summed = quarters.withColumn("month", F.last_day("period_end")).join(earlier, ["symbol", "month"], "left")
+    complete = (F.col("n") == 3) & (F.col("first") == F.col("eps_currency")) & (F.col("last") == F.col("eps_currency"))
+    earned = summed.select("symbol", "period_end", "eps_currency", F.when(complete, F.col("value") + F.col("sum")).alias("eps"))
+
+    closes = quotes(spark, root).where("close is not null").select("symbol", "date", "close")
+    price = known_at(earned, closes, ["symbol"], "period_end", "date", ["date"], ["close"]).withColumnRenamed("date", "price_date")
+    listed = read_table(spark, root, "instruments").select("symbol", name.alias("listed_in"))
+    rows = earned.join(price, ["symbol", "period_end"], "left").join(listed, "symbol", "left")
+
+    published = latest_per_key(read_table(spark, root, "fx_releases").where("base = 'EUR'"), ["quote", "date"], ["published_at"])
+    rates = published.select(F.col("quote").alias("currency"), "date", nan_to_null("rate").alias("rate")).where("rate is not null")
+    asked = rows.select(F.explode(F.array("listed_in", "eps_currency")).alias("currency"), "price_date").where("currency is not null and price_date is not null")
+    found = known_at(asked, rates, ["currency"], "price_date", "date", ["date"], ["rate"])
+    found = found.select("currency", "price_date", F.when(F.col("currency") == "EUR", F.lit(1.0)).otherwise(F.col("rate")).alias("rate"))
+    for currency, rate in (("listed_in", "from_rate"), ("eps_currency", "to_rate")):
+        rows = rows.join(found.select(F.col("currency").alias(currency), "price_date", F.nullif("rate", F.lit(0.0)).alias(rate)), [currency, "price_date"], "left")
+    converted = F.col("close") / F.col("from_rate") * F.col("to_rate")
+    rows = rows.withColumn("price", F.when(F.col("listed_in") == F.col("eps_currency"), F.col("close")).otherwise(converted))
+    ratio = F.when(F.col("eps") > 0, safe_ratio(F.col("price"), F.col("eps"))).alias("pe")
+    return rows.select("symbol", "period_end", "eps", "eps_currency", "price_date", "close", "price", ratio)

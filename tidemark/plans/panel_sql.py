@@ -69,3 +69,27 @@ WITH d AS (SELECT coalesce(i.sector, 'Unknown') AS sector, r.date, count(*) AS n
            WHERE r.simple_rtn IS NOT NULL GROUP BY 1, 2)
 SELECT sector, date, n, rtn, product(1 + rtn) OVER (PARTITION BY sector ORDER BY date) AS level FROM d
 """
+
+_EUR_RATE = """CASE WHEN {0} = 'EUR' THEN 1.0 ELSE (
+  SELECT NULLIF(arg_max(rate, date), 0) FROM fx WHERE fx.quote = {0} AND fx.date <= j.price_date) END"""
+
+PRICE_EARNINGS_SQL = f"""
+WITH e AS (SELECT DISTINCT symbol, period_end, upper(trim(currency)) AS eps_currency,
+             CASE WHEN CAST(value AS VARCHAR) NOT IN ('nan', '-nan') THEN value END AS value
+           FROM statement_lines WHERE freq = 'quarterly' AND item = 'Diluted EPS'),
+s AS (SELECT a.symbol, a.period_end, a.eps_currency,
+        CASE WHEN count(b.value) = 3 AND bool_and(b.eps_currency = a.eps_currency) THEN a.value + sum(b.value) END AS eps
+      FROM e a LEFT JOIN e b ON b.symbol = a.symbol AND b.period_end IN (last_day(a.period_end - INTERVAL 3 MONTH),
+        last_day(a.period_end - INTERVAL 6 MONTH), last_day(a.period_end - INTERVAL 9 MONTH))
+      GROUP BY a.symbol, a.period_end, a.eps_currency, a.value),
+q AS (SELECT symbol, date, close FROM ({QUOTES_SQL}) WHERE close IS NOT NULL),
+fx AS (SELECT quote, date, rate FROM (SELECT * FROM fx_releases WHERE base = 'EUR'
+         QUALIFY row_number() OVER (PARTITION BY quote, date ORDER BY published_at DESC) = 1)
+       WHERE rate IS NOT NULL AND CAST(rate AS VARCHAR) NOT IN ('nan', '-nan')),
+j AS (SELECT s.*, max(q.date) AS price_date, arg_max(q.close, q.date) AS close, any_value(upper(trim(i.currency))) AS listed_in
+      FROM s LEFT JOIN q ON q.symbol = s.symbol AND q.date <= s.period_end LEFT JOIN instruments i ON i.symbol = s.symbol
+      GROUP BY s.symbol, s.period_end, s.eps_currency, s.eps),
+p AS (SELECT *, CASE WHEN listed_in = eps_currency THEN close
+        ELSE close / {_EUR_RATE.format('j.listed_in')} * {_EUR_RATE.format('j.eps_currency')} END AS price FROM j)
+SELECT symbol, period_end, eps, eps_currency, price_date, close, price, CASE WHEN eps > 0 THEN price / eps END AS pe FROM p
+"""

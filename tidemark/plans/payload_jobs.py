@@ -497,3 +497,20 @@ def triage_payloads(spark: SparkSession, root: str) -> DataFrame:
     written = spark.read.parquet(f"{target}/outcomes")
     route_payloads(payloads, written, target)
     return written
+
+
+def refetch_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Vendor requests that never brought usable data, with how often they were tried and the last failure.
+
+    A request is a source, endpoint and parameters. One usable answer at any time takes it off the list.
+    """
+    payloads = _log(spark, root)
+    tried = payloads.select("payload_id", "source", "params").join(classify_payloads(payloads), "payload_id")
+    usable = F.col("outcome").isin("data", "repeat")
+    requests = tried.groupBy("source", "endpoint", "params").agg(
+        F.count("*").alias("n_attempts"),
+        F.max("fetched_at").alias("last_attempt"),
+        F.max_by("outcome", F.struct("fetched_at", "payload_id")).alias("last_outcome"),
+        F.bool_or(usable).alias("usable"),
+    )
+    return requests.where("not usable").drop("usable")

@@ -298,3 +298,10 @@ WITH p AS (SELECT json_extract_string(body, '$.base') AS base, json_keys(body, '
            WHERE endpoint = 'latest_rates' AND {_OK} AND json_type(body, '$.rates') = 'OBJECT')
 SELECT p.base, count(DISTINCT c.code) AS n FROM p LEFT JOIN (SELECT base, unnest(codes) AS code FROM p) c ON c.base = p.base GROUP BY p.base
 """
+
+REFETCH_REQUESTS_SQL = f"""
+SELECT p.source, p.endpoint, p.params, count(*) AS n_attempts, max(p.fetched_at) AS last_attempt,
+  arg_max(t.outcome, {{'f': p.fetched_at, 'i': p.payload_id}}) AS last_outcome
+FROM payload_log p JOIN ({TRIAGE_PAYLOADS_SQL}) t USING (payload_id)
+GROUP BY 1, 2, 3 HAVING NOT bool_or(t.outcome IN ('data', 'repeat'))
+"""

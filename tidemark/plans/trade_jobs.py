@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.scalar import epoch_ms_to_ts, order_key, utc_date, utc_timestamp
+from tidemark.functions.scalar import epoch_ms_to_ts, log_ratio, order_key, utc_date, utc_timestamp
 from tidemark.operators import bars
 from tidemark.operators.ordering import running_totals
 from tidemark.operators.trades import (
@@ -82,6 +82,28 @@ def publish_bars(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(table.schema).parquet(f"{target}/bars").select("symbol", "kind", "bar", "time", *BAR_OUTPUT)
 
 
+def compare_bar_kinds(spark: SparkSession, root: str) -> DataFrame:
+    """How close to normal the returns of time, tick, volume and dollar bars are, per pair.
+
+    Returns are logarithms between the closes of neighbouring bars. A kurtosis near 3 and a small
+    Jarque-Bera statistic speak for a normal distribution.
+    """
+    table = publish_bars(spark, root).select("symbol", "kind", "bar", utc_date("time").alias("day"), "close")
+    # A busy pair has too many bars for one task, so bars follow each other within days, and days within pairs.
+    table = table.withColumn("before", F.lag("close").over(Window.partitionBy("symbol", "kind", "day").orderBy("bar")))
+    last = table.groupBy("symbol", "kind", "day").agg(F.max_by("close", "bar").alias("last"))
+    days = Window.partitionBy("symbol", "kind").orderBy("day")
+    carried = last.select("symbol", "kind", "day", F.lag("last").over(days).alias("carried"))
+    returns = table.join(carried, ["symbol", "kind", "day"]).withColumn("r", log_ratio(F.col("close"), F.coalesce("before", "carried")))
+    measured = returns.groupBy("symbol", "kind").agg(
+        F.count("*").alias("n_bars"), F.count("r").alias("n_returns"), F.stddev_samp("r").alias("sd"),
+        F.skewness("r").alias("skew"), F.kurtosis("r").alias("excess"), (F.min("r") < F.max("r")).alias("varied"),
+    )
+    normality = F.col("n_returns") / 6 * (F.col("skew") ** 2 + F.col("excess") ** 2 / 4)
+    varied = {"kurtosis": F.when(F.col("varied"), F.col("excess") + 3), "jarque_bera": F.when(F.col("varied"), normality)}
+    return measured.select("symbol", "kind", "n_bars", "n_returns", "sd", *[c.alias(name) for name, c in varied.items()])
+
+
 def bar_imbalance(spark: SparkSession, root: str, size: int = 50_000) -> DataFrame:
     """Quantity that buyers and sellers initiated in every dollar bar, and how far they are out of balance.
 
@@ -371,13 +393,16 @@ def backfill_bars_range(
     start: str = "2024-06-09 00:00:00",
     end: str = "2024-06-10 00:00:00",
 ) -> DataFrame:
-    """Build a bar table from trades received before ``stored_before``, then backfill one range
-    from all trades (twice, to show the rerun changes nothing); returns the final table."""
-    trades = clean_trades(_ticks(spark, root))
+    """Build a bar table from trades received before ``stored_before``, then recompute one range of it
+    from all trades, late ones included; returns the final table.
+
+    Trades are landed once. The backfill then reads only the days of its range from that table.
+    """
     base = run_folder(spark, "backfill_bars_range")
+    trades = landed_trades(spark, land_trades(spark, root, base)["trades"])
     table = f"{base}/bars"
     early = trades.filter(F.col("first_received_at") < utc_timestamp(stored_before))
     write_bar_table(bars.period_bars(early, MINUTE_MS, label="minute"), table)
-    backfill_bars(spark, table, trades, start, end, f"{base}/staging-1")
-    backfill_bars(spark, table, trades, start, end, f"{base}/staging-2")
+    days = F.col("trade_date").between(utc_date(utc_timestamp(start)), utc_date(utc_timestamp(end)))
+    backfill_bars(spark, table, trades.where(days), start, end, f"{base}/staging")
     return spark.read.parquet(table).select(*BAR_TABLE_COLUMNS)

@@ -178,3 +178,15 @@ SELECT *, CAST(buy_vol - sell_vol AS DOUBLE) / NULLIF(CAST(buy_vol + sell_vol AS
 TRADE_TAPE_SQL = f"""
 SELECT row_number() OVER (ORDER BY time_ms, encode(symbol), id) AS seq, symbol, id, time, price, qty, quote_qty FROM ({CLEAN_TRADES_SQL})
 """
+
+COMPARE_BAR_KINDS_SQL = f"""
+WITH r AS (SELECT symbol, kind, CASE WHEN close > 0 AND before > 0 THEN ln(CAST(close AS DOUBLE) / CAST(before AS DOUBLE)) END AS r
+           FROM (SELECT *, lag(close) OVER (PARTITION BY symbol, kind ORDER BY bar) AS before FROM ({PUBLISH_BARS_SQL}))),
+c AS (SELECT *, r - avg(r) OVER (PARTITION BY symbol, kind) AS d FROM r),
+m AS (SELECT symbol, kind, count(*) AS n_bars, count(r) AS n_returns, avg(d ** 2) AS m2, avg(d ** 3) AS m3, avg(d ** 4) AS m4, max(r) > min(r) AS varied
+      FROM c GROUP BY 1, 2)
+SELECT symbol, kind, n_bars, n_returns, CASE WHEN n_returns > 1 THEN sqrt(m2 * n_returns / (n_returns - 1)) END AS sd,
+  CASE WHEN varied THEN m4 / m2 ** 2 END AS kurtosis,
+  CASE WHEN varied THEN n_returns / 6 * (m3 ** 2 / m2 ** 3 + (m4 / m2 ** 2 - 3) ** 2 / 4) END AS jarque_bera
+FROM m
+"""
