@@ -111,12 +111,12 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     A null text is empty. Texts under 400 bytes have no repeats. Repeated rows are copies of each
     other.
     """
-    key = F.xxhash64("doc_id", "text")
-    spans = repeated_spans(docs.select(key.alias("of"), F.col("doc_id").cast("long").alias("doc_id"), "text"), _seeds, _pieces, F.col("n") > 1, _compare)
-    data = F.coalesce("text", F.lit("")).cast("binary")
-    rows = docs.select(F.struct("*").alias("row"), key.alias("of"), data.alias("data")).join(spans, "of", "left")
-    cut = F.when(F.col("spans").isNotNull(), _cut(F.col("spans"), F.col("data")))
-    rows = rows.select("row", "data", cut.alias("cut"))
+    # Numbered names can't clash.
+    names = {c: f"c{i}" for i, c in enumerate(docs.columns)}
+    keyed = docs.select(F.xxhash64("doc_id", "text").alias("of"), *[F.col(f"`{c}`").alias(n) for c, n in names.items()])
+    rows = keyed.join(repeated_spans(keyed, names["text"], _seeds, _pieces, _compare), "of", "left")
+    rows = rows.withColumn("data", F.coalesce(names["text"], F.lit("")).cast("binary"))
+    rows = rows.withColumn("cut", F.when(F.col("spans").isNotNull(), _cut(F.col("spans"), F.col("data"))))
     kept = F.coalesce(F.col("cut.kept"), "data")
     new = {
         "n_bytes": F.octet_length("data").cast("long"),
@@ -124,7 +124,7 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
         "n_spans": F.coalesce("cut.n", F.lit(0)).cast("long"),
         "kept": kept,
     }
-    return rows.select(*[F.col("row").getField(c).alias(c) for c in docs.columns if c not in new], *[v.alias(k) for k, v in new.items()])
+    return rows.select(*[F.col(n).alias(c) for c, n in names.items() if c not in new], *[v.alias(k) for k, v in new.items()])
 
 
 def _cut(spans: Column, data: Column) -> Column:

@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.storage import saved
@@ -22,21 +22,20 @@ PIECES_PER_SHARD = 20_000
 
 
 def repeated_spans(
-    docs: DataFrame,
+    keyed: DataFrame,
+    text: str,
     seeds: Callable[[bytes], np.ndarray],
     pieces: Callable[[bytes, np.ndarray], list[tuple[int, int, bytes]]],
-    repeated: Column,
     compare: Callable[[pd.DataFrame], pd.DataFrame],
 ) -> DataFrame:
     """``of`` and ``spans`` (sorted structs of ``start`` and ``end``) of documents with repeats.
 
-    ``docs`` has ``of`` (its key), ``doc_id`` and ``text``. ``seeds`` gives the seeds of a text, and
-    ``repeated`` says from ``n``, ``low`` and ``high`` (their number, smallest and largest
-    ``doc_id``) which matter. ``pieces`` cuts a text into (seed, start, piece) at given seeds.
-    ``compare`` gets the distinct pieces of some seeds (``id``, ``piece``, and ``n``, how often it
-    occurs) and returns ``id``, ``from`` and ``to`` of what is repeated. Equal pieces are merged before
-    they are shuffled, so a passage that very many documents share is one row for its task. What is
-    found is joined to all occurrences.
+    ``keyed`` has ``of`` (the documents' key) and the column ``text``. ``seeds`` gives the seeds of a
+    text. ``pieces`` cuts a text into (seed, start, piece) at given seeds. ``compare`` gets the
+    distinct pieces of some seeds (``id``, ``piece``, and ``n``, how often it occurs) and returns
+    ``id``, ``from`` and ``to`` of what is repeated. Equal pieces are merged before they are shuffled,
+    so a passage that very many documents share is one row for its task. What is found is joined to
+    all occurrences.
     """
 
     def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -44,7 +43,7 @@ def repeated_spans(
             found = [seeds((t or "").encode()) for t in batch["text"].to_pylist()]
             rows = np.repeat(np.arange(len(found)), [len(s) for s in found])
             values = np.concatenate(found) if found else np.zeros(0, np.uint64)
-            yield pa.RecordBatch.from_arrays([batch["of"].take(pa.array(rows)), batch["doc_id"].take(pa.array(rows)), pa.array(values.view(np.int64))], ["of", "doc_id", "seed"])
+            yield pa.RecordBatch.from_arrays([batch["of"].take(pa.array(rows)), pa.array(values.view(np.int64))], ["of", "seed"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -56,12 +55,12 @@ def repeated_spans(
                     rows = []
             yield _batch(rows)
 
-    planted = docs.mapInArrow(plant, "of long, doc_id long, seed long")
-    common = saved(planted.groupBy("seed").agg(F.count("*").alias("n"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where(repeated))
+    planted = keyed.select("of", F.col(text).alias("text")).mapInArrow(plant, "of long, seed long")
+    common = saved(planted.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1"))
     shards = 1 + (common.agg(F.sum("n")).first()[0] or 0) // PIECES_PER_SHARD
-    marked = planted.join(common.select("seed"), "seed").groupBy("of").agg(F.collect_set("seed").alias("seeds"))
-    texts = docs.where("text <> ''").join(marked, "of").select("of", "text", "seeds")
-    found = texts.mapInArrow(cut, "seed long, of long, start long, piece binary")
+    marked = saved(planted.join(common.select("seed"), "seed").groupBy("of").agg(F.collect_set("seed").alias("seeds")))
+    # The caller joins ``keyed`` by ``of`` again, and both joins read one shuffle of the texts.
+    found = keyed.join(marked, "of").select("of", F.col(text).alias("text"), "seeds").mapInArrow(cut, "seed long, of long, start long, piece binary")
     found = found.select(F.pmod("seed", F.lit(shards)).alias("shard"), "of", "start", "piece", F.xxhash64("piece").alias("id"))
     distinct = found.groupBy("shard", "piece").agg(F.count("*").alias("n")).withColumn("id", F.xxhash64("piece"))
     spans = found.select("id", "of", "start").join(distinct.groupBy("shard").applyInPandas(compare, "id long, from long, to long"), "id")
