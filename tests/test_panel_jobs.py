@@ -22,6 +22,7 @@ CASES = {
     "quote_currency_counts": (payload_jobs.quote_currency_counts, payload_sql.QUOTE_CURRENCY_COUNTS_SQL, ["base"]),
     "refetch_requests": (payload_jobs.refetch_requests, payload_sql.REFETCH_REQUESTS_SQL, ["source", "endpoint", "params"]),
     "price_earnings": (panel_jobs.price_earnings, panel_sql.PRICE_EARNINGS_SQL, ["symbol", "period_end"]),
+    "earnings_reaction": (panel_jobs.earnings_reaction, panel_sql.EARNINGS_REACTION_SQL, ["symbol", "fiscal_date_ending"]),
     "rounded_quotes": (quote_jobs.rounded_quotes, quote_sql.ROUNDED_QUOTES_SQL, ["symbol", "date"]),
 }
 
@@ -166,3 +167,15 @@ def test_price_earnings_need_four_quarters_and_convert_prices(spark, tmp_path):
     out = {r.period_end: tuple(r)[2:] for r in panel_jobs.price_earnings(spark, root).collect()}
     assert out[ends[3]] == (10.0, "USD", day, 50.0, 100.0, 10.0)
     assert out[ends[4]] == (None, "USD", day, 50.0, 100.0, None) and out[ends[0]] == (None, "USD", None, None, None, None)
+
+
+def test_reaction_skips_the_day_of_the_report(spark, tmp_path):
+    prices = {"AAA": [10.0, 99.0, 15.0], "BBB": [4.0, 4.0, 4.0], "CCC": [1.0, 1.0, float("nan")]}
+    rows = [(s, dt.date(2024, 5, d), 1.0, 1.0, 1.0, p, p, 1, at(1)) for s, found in prices.items() for d, p in zip((1, 2, 3), found)]
+    reports = [{"fiscalDateEnding": "2024-03-31", "reportedDate": "2024-05-02", "surprisePercentage": "7"}, {"fiscalDateEnding": "2024-06-30", "reportedDate": "2024-05-03"}]
+    bodies = [json.dumps({"symbol": s, "quarterlyEarnings": reports}) for s in ("AAA", "ZZZ")]
+    log = [(i, "v", "EARNINGS", None, f"{i}", at(1), 200, body) for i, body in enumerate(bodies)]
+    out = panel_jobs.earnings_reaction(spark, landed(spark, tmp_path, daily_quotes=rows, payload_log=log))
+    first, last, unknown, _ = [tuple(r)[3:] for r in out.orderBy("symbol", "fiscal_date_ending").collect()]
+    assert first == (7.0, dt.date(2024, 5, 1), dt.date(2024, 5, 3), 0.5, 0.25, 0.25)
+    assert last == (None, dt.date(2024, 5, 2), None, None, None, None) and unknown == (7.0, None, None, None, None, None)

@@ -10,7 +10,7 @@ from tidemark.operators.asof import known_at
 from tidemark.operators.latest import latest_per_key
 from tidemark.operators.returns import log_returns, simple_returns
 from tidemark.plans.cpi_jobs import HEADLINE
-from tidemark.plans.payload_jobs import equity_daily
+from tidemark.plans.payload_jobs import equity_daily, quarterly_earnings
 from tidemark.plans.quote_jobs import quotes
 from tidemark.sources import read_table
 
@@ -115,3 +115,32 @@ def price_earnings(spark: SparkSession, root: str) -> DataFrame:
     rows = rows.withColumn("price", F.when(F.col("listed_in") == F.col("eps_currency"), F.col("close")).otherwise(converted))
     ratio = F.when(F.col("eps") > 0, safe_ratio(F.col("price"), F.col("eps"))).alias("pe")
     return rows.select("symbol", "period_end", "eps", "eps_currency", "price_date", "close", "price", ratio)
+
+
+def earnings_reaction(spark: SparkSession, root: str) -> DataFrame:
+    """How every equity's price moved over each earnings report, alone and against the market.
+
+    Prices are those of the last day before the report and the first day after it, so reports before
+    the opening and after the close are both covered. The market is the mean move of all equities
+    with a price on both days.
+    """
+    reports = quarterly_earnings(spark, root).where("reported_date is not null")
+    reports = reports.select("symbol", "fiscal_date_ending", "reported_date", "surprise_percentage")
+    closes = quotes(spark, root).select("symbol", "date", nan_to_null("adj_close").alias("price")).where("price > 0")
+
+    # Days count backwards to find the first one after a report in the way that finds the last before.
+    day, reported = F.unix_date("date"), F.unix_date("reported_date")
+    rows = reports.withColumn("until", reported - 1).withColumn("since", -reported - 1)
+    for asked, number, side in (("until", day, "before"), ("since", -day, "after")):
+        facts = closes.select("symbol", number.alias("day"), F.col("date").alias(f"date_{side}"), F.col("price").alias(side))
+        found = known_at(rows, facts, ["symbol"], asked, "day", ["day"], [f"date_{side}", side]).drop("day")
+        rows = rows.join(found, ["symbol", asked], "left")
+
+    spans = rows.select("date_before", "date_after").where("date_before is not null and date_after is not null").distinct()
+    first = closes.select("symbol", F.col("date").alias("date_before"), F.col("price").alias("from"))
+    last = closes.select("symbol", F.col("date").alias("date_after"), F.col("price").alias("to"))
+    moves = spans.join(first, "date_before").join(last, ["symbol", "date_after"])
+    market = moves.groupBy("date_before", "date_after").agg(F.avg(F.col("to") / F.col("from") - 1).alias("market"))
+    rows = rows.join(market, ["date_before", "date_after"], "left").withColumn("reaction", F.col("after") / F.col("before") - 1)
+    excess = (F.col("reaction") - F.col("market")).alias("excess")
+    return rows.select("symbol", "fiscal_date_ending", "reported_date", "surprise_percentage", "date_before", "date_after", "reaction", "market", excess)

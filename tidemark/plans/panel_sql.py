@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) stating what the panel and profile jobs return."""
 
-from tidemark.plans.payload_sql import EQUITY_DAILY_SQL
+from tidemark.plans.payload_sql import EQUITY_DAILY_SQL, QUARTERLY_EARNINGS_SQL
 from tidemark.plans.quote_sql import DAILY_LOG_RETURNS_SQL, PRICE_RETURNS_SQL, QUOTES_SQL
 
 # Every profile is compared with the one before it; spans are cut where a value or key changes.
@@ -93,3 +93,20 @@ p AS (SELECT *, CASE WHEN listed_in = eps_currency THEN close
         ELSE close / {_EUR_RATE.format('j.listed_in')} * {_EUR_RATE.format('j.eps_currency')} END AS price FROM j)
 SELECT symbol, period_end, eps, eps_currency, price_date, close, price, CASE WHEN eps > 0 THEN price / eps END AS pe FROM p
 """
+
+EARNINGS_REACTION_SQL = f"""
+WITH c AS MATERIALIZED (SELECT symbol, date, adj_close AS p FROM ({QUOTES_SQL})
+           WHERE adj_close > 0 AND CAST(adj_close AS VARCHAR) <> 'nan'),
+r AS (SELECT e.symbol, fiscal_date_ending, reported_date, surprise_percentage,
+        (SELECT max(date) FROM c WHERE c.symbol = e.symbol AND date < reported_date) AS date_before,
+        (SELECT min(date) FROM c WHERE c.symbol = e.symbol AND date > reported_date) AS date_after
+      FROM ({QUARTERLY_EARNINGS_SQL}) e WHERE reported_date IS NOT NULL),
+m AS (SELECT date_before, date_after, avg(b.p / a.p - 1) AS market
+      FROM (SELECT DISTINCT date_before, date_after FROM r) JOIN c a ON a.date = date_before
+      JOIN c b ON b.date = date_after AND b.symbol = a.symbol GROUP BY ALL)
+SELECT r.symbol, fiscal_date_ending, reported_date, surprise_percentage, r.date_before, r.date_after,
+  b.p / a.p - 1 AS reaction, market, b.p / a.p - 1 - market AS excess
+FROM r LEFT JOIN m ON m.date_before = r.date_before AND m.date_after = r.date_after
+LEFT JOIN c a ON a.symbol = r.symbol AND a.date = r.date_before
+LEFT JOIN c b ON b.symbol = r.symbol AND b.date = r.date_after
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.scalar import epoch_ms_to_ts, log_ratio, order_key, utc_date, utc_timestamp
-from tidemark.operators import bars
+from tidemark.operators import bars, imbalance
 from tidemark.operators.ordering import running_totals
 from tidemark.operators.trades import (
     MINUTE_MS,
@@ -127,6 +127,12 @@ def bar_imbalance(spark: SparkSession, root: str, size: int = 50_000) -> DataFra
     return sides.withColumn("imbalance", F.try_divide((F.col("buy_vol") - F.col("sell_vol")).cast("double"), buy + sell))
 
 
+def imbalance_bars(spark: SparkSession, root: str, size: int = 50_000) -> DataFrame:
+    """Bars that end when buying and selling in a pair differ by ``size`` quote units since the bar began."""
+    typed = typed_ticks(_ticks(spark, root), keep=("is_buyer_maker",))
+    return imbalance.imbalance_bars(collapse_copies(typed).where("valid"), size)
+
+
 def write_tape(trades: DataFrame, path: str) -> None:
     """Write the trades of all pairs as one tape, numbered from 1 in (time, symbol, id) order.
 
