@@ -48,8 +48,8 @@ def repeated_spans(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for of, text, known in zip(*(batch[c].to_pylist() for c in ("of", "text", "seeds"))):
-                rows += [(seed, of, start, piece) for seed, start, piece in pieces(text.encode(), np.sort(np.array(known, np.int64).view(np.uint64)))]
+            for of, body, known in zip(*(batch[c].to_pylist() for c in ("of", text, "seeds"))):
+                rows += [(seed, of, start, piece) for seed, start, piece in pieces(body.encode(), np.sort(np.array(known, np.int64).view(np.uint64)))]
                 if len(rows) > 10_000:
                     yield _batch(rows)
                     rows = []
@@ -59,8 +59,8 @@ def repeated_spans(
     common = saved(planted.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1"))
     shards = 1 + (common.agg(F.sum("n")).first()[0] or 0) // PIECES_PER_SHARD
     marked = saved(planted.join(common.select("seed"), "seed").groupBy("of").agg(F.collect_set("seed").alias("seeds")))
-    # The caller joins ``keyed`` by ``of`` again, and both joins read one shuffle of the texts.
-    found = keyed.join(marked, "of").select("of", F.col(text).alias("text"), "seeds").mapInArrow(cut, "seed long, of long, start long, piece binary")
+    # The caller joins ``keyed`` by ``of`` again. As no column is left out here, both joins read one shuffle.
+    found = keyed.join(marked, "of").mapInArrow(cut, "seed long, of long, start long, piece binary")
     found = found.select(F.pmod("seed", F.lit(shards)).alias("shard"), "of", "start", "piece", F.xxhash64("piece").alias("id"))
     distinct = found.groupBy("shard", "piece").agg(F.count("*").alias("n")).withColumn("id", F.xxhash64("piece"))
     spans = found.select("id", "of", "start").join(distinct.groupBy("shard").applyInPandas(compare, "id long, from long, to long"), "id")
