@@ -14,6 +14,7 @@ from tidemark.functions.scalar import trimmed
 from tidemark.operators.latest import latest_per_key
 from tidemark.plans.storage import run_folder
 from tidemark.sources import read_table
+from tidemark.sources.json_fields import field_inventory
 from tidemark.sources.payloads import (
     csv_fields,
     csv_lines,
@@ -514,3 +515,8 @@ def refetch_requests(spark: SparkSession, root: str) -> DataFrame:
         F.bool_or(usable).alias("usable"),
     )
     return requests.where("not usable").drop("usable")
+
+
+def payload_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Every field in the landed JSON payloads with its type, to notice when a vendor changes its format."""
+    return field_inventory(_log(spark, root).where("http_status = 200"))
