@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from corpus_pipeline import one_of_each_group
@@ -18,7 +19,7 @@ from tidemark.llm.contamination import mark_contamination
 from tidemark.llm.line_dedup import drop_repeated_lines
 from tidemark.llm.mixture import mix_sources
 from tidemark.llm.near_duplicates import near_duplicates
-from tidemark.llm.personal_data import find_personal_data
+from tidemark.llm.personal_data import FEATURES, PHONE, _accepted, find_personal_data
 from tidemark.llm.phrase_repeats import remove_repeated_phrases
 from tidemark.llm.quality import fit_quality, score_quality
 from tidemark.llm.rules import COMMON_WORDS, quality_rules
@@ -168,6 +169,18 @@ def test_phone_numbers_without_country_code(spark):
     assert all(out[i].spans == out[i].base and (out[i].n_phone, out[i].n_ip) == (1, 1) for i in range(60))
 
 
+def test_rare_phone_numbers_are_learned_among_many_look_alikes(spark):
+    # Made-up features of 30,000 digit groups: the last 200 in hash order end phone numbers, the next 10 are to be judged.
+    place = F.row_number().over(Window.orderBy(F.xxhash64("of", "start").desc()))
+    groups = spark.range(30_000).select(F.col("id").alias("of"), F.lit(PHONE + 1).alias("kind"), F.lit(0).alias("start"), F.lit(12).alias("end"))
+    groups = groups.withColumn("place", place).withColumn("free", F.col("place").between(201, 210))
+    groups = groups.withColumn("label", F.when(F.col("place") <= 200, 1.0).when(~F.col("free"), 0.0))
+    look_alike = (F.col("place") > 210).cast("double")
+    numbers = groups.select("*", *[(F.lit(10.0) if name == "digits" else look_alike).alias(name) for name in FEATURES])
+    found = {r.of for r in _accepted(numbers, 0.01).collect()}
+    assert found == {r.of for r in groups.where("free").collect()}
+
+
 def test_quality_rules(docs):
     out = {r.doc_id: r for r in quality_rules(docs).collect()}
     assert (out[0].n_words, out[0].base_failed, out[8].n_words, out[8].n_repeat_words) == (0, True, 20_000, 0)
