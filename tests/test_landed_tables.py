@@ -6,10 +6,11 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark.operators.bars import period_bars
 from tidemark.operators.stats import ewma_variance
-from tidemark.operators.trades import clean_trades
+from tidemark.operators.trades import clean_trades, first_copies
 from tidemark.plans.trade_jobs import (
     MINUTE_MS,
     backfill_bars,
@@ -96,3 +97,13 @@ def test_bars_of_all_kinds_hold_the_same_trades(spark, tmp_path):
     assert found == {"time": 120, "tick": 120, "volume": 120, "dollar": 120}
     imbalance = bar_imbalance(spark, str(tmp_path)).first()
     assert (imbalance.buy_vol, imbalance.sell_cnt, imbalance.imbalance) == (0, 120, -1.0)
+
+
+def test_landing_shuffles_only_repeated_trades(spark):
+    alone = ticks(spark, [(i, i, "1") for i in range(20)])
+    again = ticks(spark, [(3, 3, "2"), (3, 3, "x")]).withColumn("received_at", F.expr("received_at + make_interval(0, 0, 0, 0, 1) * (1 + int(price = 'x'))"))
+    trades = first_copies(alone.union(again))
+    rows = {r.id: r for r in trades.collect()}
+    assert len(rows) == trades.count() == 20 and rows[3].price == 1 and all(r.valid for r in rows.values())
+    plan = trades._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.startswith("Union")
