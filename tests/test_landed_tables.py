@@ -17,6 +17,7 @@ from tidemark.plans.trade_jobs import (
     bar_imbalance,
     land_trades,
     landed_trades,
+    minute_bars,
     publish_bars,
     trade_size_quantiles,
     write_bar_table,
@@ -69,6 +70,16 @@ def test_backfill_run_twice_changes_nothing(spark, tmp_path):
     assert found[0] == found[1] == [("2024-06-03 00:00:00", 1.0, 1), ("2024-06-03 00:01:00", 9.0, 2), ("2024-06-04 00:00:00", 3.0, 1)]
 
 
+def test_minute_bars_are_worked_out_in_stretches_of_time(spark):
+    trades = clean_trades(ticks(spark, [(k, k * 1800, "1") for k in range(200)]))
+    bars = minute_bars(trades)
+    tasks = bars.groupBy(F.spark_partition_id().alias("task")).agg(F.min("minute").alias("first"), F.max("minute").alias("last"), F.count("*").alias("n"))
+    tasks = tasks.orderBy("first").collect()
+    assert len(tasks) > 1 and max(t.n for t in tasks) < 200
+    assert all(a.last < b.first for a, b in zip(tasks, tasks[1:]))
+    assert sorted(map(str, bars.collect())) == sorted(map(str, period_bars(trades, MINUTE_MS, label="minute").collect()))
+
+
 def test_stream_refuses_later_copies_of_a_quarantined_trade(spark, tmp_path):
     landing = f"{tmp_path}/landing"
     ticks(spark, [(1, 5, "N/A")]).write.parquet(landing)
