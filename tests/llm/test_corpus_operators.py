@@ -17,6 +17,7 @@ from tidemark.llm import byte_repeats
 from tidemark.llm.byte_repeats import remove_repeated_bytes
 from tidemark.llm.contamination import mark_contamination
 from tidemark.llm.line_dedup import drop_repeated_lines
+from tidemark.llm.membership import mark_possible
 from tidemark.llm.mixture import mix_sources
 from tidemark.llm.near_duplicates import near_duplicates
 from tidemark.llm.personal_data import FEATURES, PHONE, _accepted, find_personal_data
@@ -217,3 +218,14 @@ def test_classifiers_without_labels(docs, empty, fit, score, expected):
 @pytest.mark.parametrize("operator", [remove_repeated_bytes, remove_repeated_phrases, drop_repeated_lines, mix_sources, near_duplicates, find_personal_data, quality_rules])
 def test_empty_table(empty, operator):
     assert operator(empty).collect() == []
+
+
+def test_membership_filter_misses_no_key(spark):
+    """Keys are hashed instead of sorted, none is missed, null included, and hardly any other row is kept."""
+    rows = spark.range(20_000).select(F.when(F.col("id") > 0, F.col("id")).alias("key"))
+    marked = mark_possible(rows, "key", rows.where("key is null or key % 4 = 0"))
+    assert "SortAggregate" not in marked._jdf.queryExecution().executedPlan().toString()
+    possible = {r.key for r in marked.where("possible").collect()}
+    wanted = {None, *range(4, 20_000, 4)}
+    assert wanted <= possible and len(possible - wanted) < 20
+    assert mark_possible(rows, "key", rows.limit(0)).where("possible").count() == 0
